@@ -54,9 +54,34 @@ def duck_rows(tables_dir: str, sql: str):
     return duck(tables_dir).execute(sql).fetchall()
 
 
-def assert_same(df, tables_dir: str, sql: str):
-    got = normalised(spark_rows(df))
-    want = normalised(duck_rows(tables_dir, sql))
+def _by_value(rows, columns, numeric_text):
+    idx = [columns.index(c) for c in numeric_text]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                try:
+                    r[i] = decimal.Decimal(r[i])
+                except decimal.InvalidOperation:
+                    pass
+        out.append(tuple(r))
+    return out
+
+
+def assert_same(df, tables_dir: str, sql: str, numeric_text: tuple[str, ...] = ()):
+    """Compare as bags of rows; ``numeric_text`` columns hold numbers as text, compared by value."""
+    con = duck(tables_dir)
+    cur = con.execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    want_rows = cur.fetchall()
+    got_rows = spark_rows(df)
+    assert list(df.columns) == want_cols, f"columns {df.columns} != {want_cols}"
+    if numeric_text:
+        got_rows = _by_value(got_rows, want_cols, numeric_text)
+        want_rows = _by_value(want_rows, want_cols, numeric_text)
+    got = normalised(got_rows)
+    want = normalised(want_rows)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"first difference at sorted row {i}: {g} != {w}"
