@@ -23,13 +23,14 @@ def max_id(table: DataFrame, id_col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(new_keys: DataFrame, key: str, start_after: int, id_col: str = "id") -> DataFrame:
-    """Ids ``start_after + 1 ..`` in ascending binary order of ``key`` (unique keys).
+def assign_ids(new_keys: DataFrame, key: str | list[str], start_after: int, id_col: str = "id") -> DataFrame:
+    """Ids ``start_after + 1 ..`` in ascending binary order of the (unique) key.
 
     Uses a range sort plus per-partition offsets, not a global window.
     """
-    positioned = with_global_position(new_keys.select(key), [F.col(key).asc()], "_pos")
-    return positioned.select(key, (F.lit(start_after) + F.col("_pos") + F.lit(1)).cast("bigint").alias(id_col))
+    keys = [key] if isinstance(key, str) else list(key)
+    positioned = with_global_position(new_keys.select(*keys), [F.col(k).asc() for k in keys], "_pos")
+    return positioned.select(*keys, (F.lit(start_after) + F.col("_pos") + F.lit(1)).cast("bigint").alias(id_col))
 
 
 def upsert(
