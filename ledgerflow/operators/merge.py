@@ -35,7 +35,7 @@ def assign_ids(new_keys: DataFrame, key: str | list[str], start_after: int, id_c
 
 def upsert(
     target: DataFrame, batch: DataFrame, key: str, update_cols: tuple[str, ...],
-    batch_is_small: bool, id_col: str | None = None,
+    batch_is_small: bool, id_col: str | None = None, version_col: str | None = None,
 ) -> DataFrame:
     """Stored rows with matched values replaced, plus batch rows with new keys.
 
@@ -44,11 +44,19 @@ def upsert(
     ``batch_is_small`` must come from a size check: a small batch is
     broadcast and the stored table is read in place without a shuffle;
     otherwise both sides are shuffled on the key in one full outer join.
+
+    With ``version_col`` (present on both sides), a stored row is replaced
+    only by a strictly newer version, so replaying a batch changes nothing.
     """
     out_cols = target.columns
+    if version_col is not None:
+        update_cols = tuple(update_cols) + (version_col,)
     b = batch.select(key, *[F.col(c).alias("_b_" + c) for c in update_cols]).withColumn("_in_b", F.lit(True))
+    take = F.coalesce(F.col("_in_b"), F.lit(False))
+    if version_col is not None:
+        take = take & (F.col(version_col).isNull() | (F.col("_b_" + version_col) > F.col(version_col)))
     pick = [
-        F.when(F.col("_in_b"), F.col("_b_" + c)).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
+        F.when(take, F.col("_b_" + c)).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
         for c in out_cols
     ]
     if batch_is_small:

@@ -74,21 +74,19 @@ def run_staging_retention(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
     return out
 
 
-def stage_extracts(pages: DataFrame, as_of: dt.datetime, chunk: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Envelopes (without ids) of every complete extract, and the per-extract outcome."""
-    result = P.scan(pages)
-    envelopes = pack(result.records, "record_offset", ["endpoint", "extract_id"], chunk)
-    envelopes = envelopes.withColumn("update_ts", ntz(as_of))
-    return envelopes, result.extracts
+def pack_records(records: DataFrame, as_of: dt.datetime, chunk: int = 1000) -> DataFrame:
+    """Envelopes (without ids) of extract records in offset order, at most ``chunk`` each."""
+    envelopes = pack(records, "record_offset", ["endpoint", "extract_id"], chunk)
+    return envelopes.withColumn("update_ts", ntz(as_of))
 
 
-def run_extract_to_staging(wh: Warehouse, pages: DataFrame, as_of: dt.datetime, chunk: int = 1000) -> DataFrame:
-    """Append envelopes of complete extracts to their staging tables; report failed extracts."""
-    envelopes, extracts = stage_extracts(pages, as_of, chunk)
-    failed = extracts.filter(F.col("outcome") != F.lit(P.COMPLETE))
-    for r in failed.limit(100).collect():
-        log.warning("extract %s (%s) failed: %s at offset %s, page %s", r["extract_id"], r["endpoint"],
-                    r["outcome"], r["offending_offset"], r["offending_page_id"])
+def append_envelopes(wh: Warehouse, envelopes: DataFrame, chunk: int) -> DataFrame:
+    """Give envelopes staging ids above each table's maximum and append them.
+
+    Ids increase with (extract, seq) within each staging table.  Rows are
+    also landed in the table's landing folder for streams, and the
+    (endpoint, extract, seq, id) bookkeeping goes to ``staged_envelopes``.
+    """
     staged = []
     for endpoint, table in ENDPOINT_TABLES.items():
         mine = envelopes.filter(F.col("endpoint") == F.lit(endpoint))
@@ -97,11 +95,28 @@ def run_extract_to_staging(wh: Warehouse, pages: DataFrame, as_of: dt.datetime,
         rows = ranked.withColumn("id", (F.lit(start) + F.col("_rank") + F.lit(1)).cast("bigint")).drop("_rank")
         rows = rows.checkpoint(eager=True)
         wh.append(table, rows.select("id", "update_ts", "value"), unique_keys=[["id"]])
+        wh.land(table, rows.select("id", "update_ts", "value"))
         staged.append(rows)
     out = staged[0]
     for s in staged[1:]:
         out = out.unionByName(s)
-    return out.select("endpoint", "extract_id", "seq", "record_count", "value", "update_ts", "id")
+    out = out.select("endpoint", "extract_id", "seq", "record_count", "value", "update_ts", "id")
+    book = out.select("endpoint", "extract_id", "seq", "id", F.lit(chunk).cast("bigint").alias("chunk"))
+    if wh.exists("staged_envelopes"):
+        wh.append("staged_envelopes", book)
+    else:
+        wh.publish("staged_envelopes", book)
+    return out
+
+
+def run_extract_to_staging(wh: Warehouse, pages: DataFrame, as_of: dt.datetime, chunk: int = 1000) -> DataFrame:
+    """Append envelopes of complete extracts to their staging tables; report failed extracts."""
+    result = P.scan(pages)
+    failed = result.extracts.filter(F.col("outcome") != F.lit(P.COMPLETE))
+    for r in failed.limit(100).collect():
+        log.warning("extract %s (%s) failed: %s at offset %s, page %s", r["extract_id"], r["endpoint"],
+                    r["outcome"], r["offending_offset"], r["offending_page_id"])
+    return append_envelopes(wh, pack_records(result.records, as_of, chunk), chunk)
 
 
 # -- detail loads -----------------------------------------------------------

@@ -26,6 +26,8 @@ from ledgerflow.sources.tables import read_table, table_path
 log = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
+# Order of a record version: load time present, load time, staging id, position.
+VERSION_DDL = "struct<has_ts:boolean,ts:timestamp_ntz,sid:bigint,pos:int>"
 
 
 class PublishError(RuntimeError):
@@ -103,6 +105,25 @@ class Warehouse:
             return self.spark.createDataFrame([], TABLE_DDL[table])
         raise FileNotFoundError(f"table {table} has no published version and no seed")
 
+    def read_versioned(self, table: str, version_col: str = "_version") -> DataFrame:
+        """The table with its hidden version column (NULL where never recorded)."""
+        base = self.read(table)
+        path = self.current_path(table)
+        if path is not None:
+            raw = self.spark.read.parquet(path)
+            if version_col in raw.columns:
+                return raw.select(*base.columns, version_col)
+        return base.withColumn(version_col, F.lit(None).cast(VERSION_DDL))
+
+    def land(self, table: str, rows: DataFrame) -> str:
+        """Append rows to the table's landing folder, the append-only log streams follow."""
+        path = f"{self.root}/_landing/{table}"
+        rows.write.mode("append").parquet(path)
+        return path
+
+    def landing_path(self, table: str) -> str:
+        return f"{self.root}/_landing/{table}"
+
     # -- publishing ------------------------------------------------------
     def publish(self, table: str, candidate: DataFrame, rules: list[Rule] = (),
                 unique_keys: list[list[str]] | None = None,
