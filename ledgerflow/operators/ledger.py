@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import tariff
 from ledgerflow.functions.periods import settlement_month, settlement_year
 from ledgerflow.operators.joins import DIMENSION_BROADCAST_ROWS, fits_broadcast, maybe_broadcast
+from ledgerflow.session import checkpoint_root
 
 COMPAT = "compat"
 MONTHLY = "monthly"
@@ -105,7 +106,14 @@ def monthly_ledger_from_totals(cm: DataFrame, keep: tuple[str, ...] = ()) -> Dat
 
 
 def compat_ledger_from_totals(cm: DataFrame) -> DataFrame:
-    """Compat-mode ledger rows from known courier-month totals."""
+    """Compat-mode ledger rows from known courier-month totals.
+
+    Month-number totals and courier totals both derive from ``cm``.  The two
+    branches prune different columns, so Spark would scan the facts twice;
+    ``cm`` (one row per active courier-month) is materialised once instead.
+    """
+    checkpoint_root(cm.sparkSession)
+    cm = cm.checkpoint(eager=True)
     month_totals = (
         cm.groupBy("settlement_month")
         .agg(

@@ -208,19 +208,6 @@ def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordered.select("pos", "staging_id", "array_pos", "_id", "name")
 
 
-def load_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LD.load_dimension(read_table(spark, tables_dir, "dds_couriers"), _stg(spark, tables_dir, "couriers")).table
-
-
-def load_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LD.load_dimension(read_table(spark, tables_dir, "dds_restaurants"),
-                             _stg(spark, tables_dir, "restaurants")).table
-
-
-def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _delivery_load(spark, tables_dir).table
-
-
 def snapshot_overlap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = _stg(spark, tables_dir, "deliveries")
     run = F.date_trunc("minute", F.col("update_ts")).cast("timestamp_ntz")
