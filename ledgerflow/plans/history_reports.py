@@ -84,3 +84,11 @@ def envelope_pack(spark: SparkSession, tables_dir: str, chunk: int = 50) -> Data
 def sorted_page(spark: SparkSession, tables_dir: str, page_offset: int = 0, page_limit: int = 50) -> DataFrame:
     return PK.sorted_page(read_table(spark, tables_dir, "dds_couriers"), page_offset, page_limit)
 
+
+
+def snapshot_fold_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery table totals after each staging run, applied in load order."""
+    from ledgerflow.operators.folding import fold_runs
+
+    return fold_runs(read_table(spark, tables_dir, "dds_deliveries"), read_table(spark, tables_dir, "dds_couriers"),
+                     read_table(spark, tables_dir, "stg_couriers"), read_table(spark, tables_dir, "stg_deliveries"))
