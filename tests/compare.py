@@ -69,8 +69,22 @@ def _by_value(rows, columns, numeric_text):
     return out
 
 
-def assert_same(df, tables_dir: str, sql: str, numeric_text: tuple[str, ...] = ()):
-    """Compare as bags of rows; ``numeric_text`` columns hold numbers as text, compared by value."""
+def _parsed_json(rows, columns, json_text):
+    idx = [columns.index(c) for c in json_text]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True, ensure_ascii=False)
+        out.append(tuple(r))
+    return out
+
+
+def assert_same(df, tables_dir: str, sql: str, numeric_text: tuple[str, ...] = (),
+                json_text: tuple[str, ...] = ()):
+    """Compare as bags of rows; ``numeric_text`` columns hold numbers as text, compared by
+    value, and ``json_text`` columns hold JSON, compared parsed."""
     con = duck(tables_dir)
     cur = con.execute(sql)
     want_cols = [d[0] for d in cur.description]
@@ -80,6 +94,9 @@ def assert_same(df, tables_dir: str, sql: str, numeric_text: tuple[str, ...] = (
     if numeric_text:
         got_rows = _by_value(got_rows, want_cols, numeric_text)
         want_rows = _by_value(want_rows, want_cols, numeric_text)
+    if json_text:
+        got_rows = _parsed_json(got_rows, want_cols, json_text)
+        want_rows = _parsed_json(want_rows, want_cols, json_text)
     got = normalised(got_rows)
     want = normalised(want_rows)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
