@@ -11,8 +11,8 @@ courier holding a large share of rows:
 4. All-time courier totals come from a window over step 2, which holds one
    row per active month of a courier.
 
-Two modes are offered.  ``compat`` reproduces the original job's arithmetic:
-month totals span every courier and year, and the payout is the courier's
+Two modes are offered.  ``compat`` reproduces the legacy ledger's arithmetic, so
+stored history stays comparable: month totals span every courier and year, and the payout is the courier's
 all-time value repeated on each of their months.  ``monthly`` computes every
 measure per courier, year and month, as the business rule describes.
 """

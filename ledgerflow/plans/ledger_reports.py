@@ -19,7 +19,7 @@ def _facts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def courier_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger as the original job computes it: month-number totals, all-time payouts."""
+    """The legacy-compatible ledger: month-number totals, all-time payouts."""
     d, c = _facts(spark, tables_dir)
     return L.courier_ledger(d, c, L.COMPAT)
 

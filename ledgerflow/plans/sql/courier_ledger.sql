@@ -1,4 +1,4 @@
--- Compat ledger, written as the original job writes it: windows over the
+-- Compat ledger, written as the legacy ledger SQL is: windows over the
 -- joined facts, then DISTINCT.  Ratings round half away from zero in integers.
 WITH j AS (
     SELECT d.*, c.name AS courier_name
