@@ -73,27 +73,36 @@ def tokenized_pieces(
 
 
 def difference(lengths: np.ndarray, bins: int) -> np.ndarray:
-    """The bin of each length, by multiway differencing."""
+    """The bin of each length, by multiway differencing.
+
+    A partial partition has its sums in ascending order and, for each sum, one
+    of the lengths in it (-1: none); ``leader`` ties the others to that one.
+    """
+    leader = np.arange(len(lengths))
     heap = []
     for i, length in enumerate(lengths.tolist()):
-        sums = np.zeros(bins, np.int64)
-        sums[-1] = length
-        heap.append((-length, i, sums, [[] for _ in range(bins - 1)] + [[i]]))
+        sums, first = np.zeros(bins, np.int64), np.full(bins, -1)
+        sums[-1], first[-1] = length, i
+        heap.append((-length, i, sums, first))
     heapq.heapify(heap)
     fresh = len(heap)
     while len(heap) > 1:
-        _, _, sums, held = heapq.heappop(heap)
+        _, _, sums, first = heapq.heappop(heap)
         _, _, other_sums, other = heapq.heappop(heap)
-        sums = sums + other_sums[::-1]
-        held = [a + b for a, b in zip(held, reversed(other))]
-        order = np.argsort(sums, kind="stable")
+        sums, other = sums + other_sums[::-1], other[::-1]
+        both = (first >= 0) & (other >= 0)
+        leader[other[both]] = first[both]
+        first = np.maximum(first, np.where(both, -1, other))
+        order = sums.argsort(kind="stable")
         sums = sums[order]
-        heapq.heappush(heap, (int(sums[0] - sums[-1]), fresh, sums, [held[j] for j in order]))
+        heapq.heappush(heap, (int(sums[0] - sums[-1]), fresh, sums, first[order]))
         fresh += 1
-    out = np.zeros(len(lengths), np.int64)
-    for k, members in enumerate(heap[0][3] if heap else []):
-        out[members] = k
-    return out
+    while (leader != leader[leader]).any():
+        leader = leader[leader]
+    place = np.zeros(len(lengths), np.int64)
+    for *_, first in heap:
+        place[first[first >= 0]] = np.flatnonzero(first >= 0)
+    return place[leader]
 
 
 def deal(lengths: np.ndarray, capacity: int) -> np.ndarray:
