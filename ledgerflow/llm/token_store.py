@@ -28,13 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.sampling import hashed_sample
 from ledgerflow.llm.storage import open_shared
 from ledgerflow.llm.tokens import ID, tokenizer_path, word_tokenizer
 from ledgerflow.session import scratch_location
 from ledgerflow.sources.tables import read_table
 
 DICTIONARY_BYTES = 112_640
-# The dictionary is trained on this many documents and this much of each; every document is stored whole.
+# The dictionary is trained on about this many documents and this much of each; every document is stored whole.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARACTERS = 20_000
 
@@ -48,17 +49,15 @@ def _train(samples: list[bytes]) -> bytes:
 
 def _train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     """A dictionary for the ids of ``docs``, trained in one task on a bounded sample."""
-    sample = (
-        docs.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-        .select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-    )
+    sample = hashed_sample(docs, "doc_id", SAMPLE_DOCUMENTS).select(
+        F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).where("text != ''")
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(tokenizer_file).encode
         samples = [encode(text) for batch in batches for text in batch.column(0).to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array([_train(samples)], pa.binary())], ["dictionary"])
 
-    rows = sample.coalesce(1).mapInArrow(train, "dictionary binary").collect()
+    rows = sample.repartition(1).mapInArrow(train, "dictionary binary").collect()
     return bytes(rows[0][0]) if rows else b""
 
 
