@@ -17,11 +17,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.sampling import hashed_sample
 from ledgerflow.sources.tables import read_table
 
 BITS = 20
 BIAS = 1 << BITS
-# The model is fitted on at most this many labelled documents, chosen by a hash of their ids.
+# The model is fitted on about this many labelled documents at most, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 12_000
 EPOCHS = 3
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.0
@@ -76,9 +77,9 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     task can learn from them in order.  Without labelled documents all weights
     are zero and every score is 0.5.
     """
-    chosen = labels.where("label in (0, 1)").dropDuplicates(["doc_id"]).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(limit).select("doc_id", "label")
-    # ``chosen`` has at most ``limit`` rows of two numbers.
+    usable = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+    # About ``limit`` rows of two numbers.
+    chosen = hashed_sample(usable, "doc_id", limit)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
