@@ -88,19 +88,19 @@ def train(texts: DataFrame) -> DataFrame:
     for _ in range(ORDER - 1):
         level = level.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
         levels.append(level)
-    characters = levels[-1].count() + 1
-    model = texts.sparkSession.createDataFrame([("", 1.0 / characters)], "gram string, probability double")
-    lower, backoffs = model, None
+    unseen = 1.0 / (levels[-1].count() + 1)
+    model = texts.sparkSession.createDataFrame([("", unseen)], "gram string, probability double")
+    lower, backoffs = None, None
     for length, level in enumerate(reversed(levels), start=1):
-        history = F.substring("gram", 1, length - 1)
-        counted = level.withColumn("history", history).withColumn("discount", _discount(level))
+        counted = level.withColumns({"history": F.substring("gram", 1, length - 1), "discount": _discount(level)})
         held = counted.groupBy("history").agg(F.sum("n").alias("total"), F.sum("discount").alias("kept_back"))
         held = held.select("history", "total", (F.col("kept_back") / F.col("total")).alias("backoff"))
-        shorter = lower.select(F.col("gram").alias("shorter"), F.col("probability").alias("below"))
-        suffix = F.expr("substring(gram, 2)") if length > 1 else F.lit("")
-        lower = materialise(counted.join(held, "history").withColumn("shorter", suffix).join(shorter, "shorter").select(
-            "gram", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("backoff") * F.col("below")).alias("probability"),
-        ), f"probabilities-{length}")
+        counted = counted.join(held, "history").withColumn("below", F.lit(unseen))
+        if lower is not None:
+            shorter = lower.select(F.col("gram").alias("shorter"), F.col("probability").alias("below"))
+            counted = counted.drop("below").withColumn("shorter", F.expr("substring(gram, 2)")).join(shorter, "shorter")
+        probability = (F.col("n") - F.col("discount")) / F.col("total") + F.col("backoff") * F.col("below")
+        lower = materialise(counted.select("gram", probability.alias("probability")), f"probabilities-{length}")
         model = model.unionByName(lower)
         own = held.select(F.col("history").alias("gram"), "backoff")
         backoffs = own if backoffs is None else backoffs.unionByName(own)

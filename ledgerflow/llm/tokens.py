@@ -10,8 +10,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
-# A worker keeps the first words it meets, frequent ones early among them; this bounds it at about 250 MB.
-MAX_WORDS = 1_000_000
+# A worker keeps the first words it meets, frequent ones early among them; this bounds it at about 400 MB.
+MAX_WORDS = 1_500_000
 _RUN = re.compile(r"\s\s")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
