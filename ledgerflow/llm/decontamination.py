@@ -32,7 +32,7 @@ UNITS = frozenset(
 # Bits of the filter that spares most document windows the join: 2 MB at any benchmark size.
 FILTER_BITS = 24
 BUCKET = 32_768
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n]")
 END, PLAIN, CAPITAL, NUMBER, UNIT = range(5)
 PLACEHOLDERS = {CAPITAL: 101, NUMBER: 103, UNIT: 107}

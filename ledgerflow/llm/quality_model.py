@@ -28,7 +28,7 @@ ORDER = 4
 BROADCAST_NGRAMS = 1_000_000
 TRUSTED_SHARE = 0.99
 MARGIN = 1.5
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
 START = "^"
 SENTENCE_ENDS = ("\n", ". ")
 

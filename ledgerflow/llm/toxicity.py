@@ -26,7 +26,7 @@ BIAS = 1 << BITS
 TRAINING_DOCUMENTS = 12_000
 EPOCHS = 3
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 4.0, 0.0
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
 _WORD = re.compile(r"\w+")
 
 
