@@ -17,6 +17,9 @@ MALFORMED = "malformed"
 NOT_ARRAY = "not_array"
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def objects_elements(value: Column) -> Column:
     """The ``objects`` array as raw JSON texts, or NULL if absent or not an array."""
     return F.from_json(value, "objects array<string>")["objects"]
@@ -28,8 +31,15 @@ def objects_raw(value: Column) -> Column:
 
 
 def is_complete_object(value: Column) -> Column:
-    """The whole text is one JSON object: it parses as an object and nothing trails it."""
-    return F.json_object_keys(value).isNotNull() & F.rtrim(value).endswith("}")
+    """The whole text is one strictly valid JSON object, with nothing but white space around it.
+
+    The parser stops at the end of a value and ignores what follows.  So the
+    text is parsed as the only element of an array and as a member of an
+    object: whatever trails it breaks one of the two.
+    """
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", STRICT)
+    member = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "v string", STRICT)["v"]
+    return F.coalesce((F.size(alone) == 1) & member.startswith("{"), F.lit(False))
 
 
 def envelope_status(value: Column) -> Column:

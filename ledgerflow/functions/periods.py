@@ -12,12 +12,20 @@ LOOKBACK = dt.timedelta(days=7)
 
 
 def parse_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
-    """Accept a naive UTC datetime or an ISO text; default to the documented run time."""
+    """A run time as a naive UTC datetime; offsets are converted, and none means UTC.
+
+    Without a value it is the documented run time; see :func:`utc_now` for the clock.
+    """
     if as_of is None:
         return DEFAULT_AS_OF
     if isinstance(as_of, str):
-        return dt.datetime.fromisoformat(as_of.replace("Z", ""))
-    return as_of.replace(tzinfo=None)
+        as_of = dt.datetime.fromisoformat(as_of)
+    return as_of.astimezone(dt.timezone.utc).replace(tzinfo=None) if as_of.tzinfo else as_of
+
+
+def utc_now() -> dt.datetime:
+    """The current time, for runs on the clock."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def settlement_year(ts: Column) -> Column:
@@ -55,7 +63,23 @@ def ntz(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` of two zone-free timestamps in microseconds, whatever the session's zone."""
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def to_minute(ts: Column) -> Column:
+    """A zone-free timestamp without its seconds."""
+    return ts - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts))
+
+
+def exact_text(ts: Column) -> Column:
+    """A zone-free timestamp as text with all six fraction digits."""
+    text = ts.cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+
+
 def duration_minutes(start: Column, end: Column) -> Column:
     """``end - start`` in fractional minutes, negative when ``end`` is earlier."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return micros.cast("double") / F.lit(60_000_000.0)
+    return micros_between(start, end).cast("double") / F.lit(60_000_000.0)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import tariff
+from ledgerflow.functions.periods import to_minute
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import staging as S
 from ledgerflow.operators.loads import stored_rows_for
@@ -28,7 +29,7 @@ FIRST_RUN = dt.datetime(1, 1, 1)
 
 
 def _run_key(ts: str) -> F.Column:
-    return F.coalesce(F.date_trunc("minute", F.col(ts)).cast("timestamp_ntz"),
+    return F.coalesce(to_minute(F.col(ts)),
                       F.lit(FIRST_RUN.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import history as H
 from ledgerflow.operators import loads as LD
 from ledgerflow.operators import pack as PK
+from ledgerflow.functions.periods import micros_between
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import staging as S
 from ledgerflow.operators.joins import fits_broadcast, maybe_broadcast
@@ -62,7 +63,7 @@ def late_corrections(spark: SparkSession, tables_dir: str, lookback_days: int =
     stored = LD.stored_rows_for(read_table(spark, tables_dir, "dds_deliveries"), late, "order_id")
     small = fits_broadcast(stored, LD.BATCH_BROADCAST_ROWS)
     pairs = late.alias("n").join(maybe_broadcast(stored, small).alias("o"), "order_id", "left")
-    micros = F.timestamp_diff("MICROSECOND", F.col("n.order_ts"), F.col("n.update_ts"))
+    micros = micros_between(F.col("n.order_ts"), F.col("n.update_ts"))
     changes = F.when(F.col("o.order_id").isNull(), F.lit(None).cast("boolean")).otherwise(
         H._any_differs("o", "n", DELIVERY_VALUE_COLUMNS))
     return pairs.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import coerce as C
 from ledgerflow.functions import envelope as E
+from ledgerflow.functions.periods import to_minute
 from ledgerflow.operators import loads as LD
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import staging as S
@@ -210,7 +211,7 @@ def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_overlap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = _stg(spark, tables_dir, "deliveries")
-    run = F.date_trunc("minute", F.col("update_ts")).cast("timestamp_ntz")
+    run = to_minute(F.col("update_ts"))
     env = staged.select(run.alias("run_minute"), E.envelope_status(F.col("value")).alias("status")).groupBy(
         "run_minute").agg(
         F.count(F.lit(1)).alias("envelopes"),

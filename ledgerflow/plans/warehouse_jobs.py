@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,39 +84,59 @@ def pack_records(records: DataFrame, as_of: dt.datetime, chunk: int = 1000) -> D
 def append_envelopes(wh: Warehouse, envelopes: DataFrame, chunk: int) -> DataFrame:
     """Give envelopes staging ids above each table's maximum and append them.
 
-    Ids increase with (extract, seq) within each staging table.  Rows are
-    also landed in the table's landing folder for streams, and the
-    (endpoint, extract, seq, id) bookkeeping goes to ``staged_envelopes``.
+    Ids increase with (extract, seq) within each staging table.  The rows are
+    first written to ``pending_envelopes`` with their ids, so a run that stops
+    on the way can be finished later without staging anything twice.
     """
+    finish_appending(wh)
+    if "path" not in envelopes.columns:
+        envelopes = envelopes.withColumn("path", F.lit(None).cast("bigint"))
     staged = []
     for endpoint, table in ENDPOINT_TABLES.items():
         mine = envelopes.filter(F.col("endpoint") == F.lit(endpoint))
         start = max_id(wh.read(table))
         ranked = with_global_position(mine, [F.col("extract_id").asc(), F.col("seq").asc()], "_rank")
-        rows = ranked.withColumn("id", (F.lit(start) + F.col("_rank") + F.lit(1)).cast("bigint")).drop("_rank")
-        rows = rows.checkpoint(eager=True)
-        wh.append(table, rows.select("id", "update_ts", "value"), unique_keys=[["id"]])
-        wh.land(table, rows.select("id", "update_ts", "value"))
-        staged.append(rows)
-    out = staged[0]
-    for s in staged[1:]:
-        out = out.unionByName(s)
-    out = out.select("endpoint", "extract_id", "seq", "record_count", "value", "update_ts", "id")
-    book = out.select("endpoint", "extract_id", "seq", "id", F.lit(chunk).cast("bigint").alias("chunk"))
+        staged.append(ranked.withColumn("id", (F.lit(start) + F.col("_rank") + F.lit(1)).cast("bigint")).drop("_rank"))
+    out = reduce(DataFrame.unionByName, staged).withColumn("chunk", F.lit(chunk).cast("bigint"))
+    pending = wh.publish("pending_envelopes", out)
+    finish_appending(wh)
+    return pending.select("endpoint", "extract_id", "seq", "record_count", "value", "update_ts", "id")
+
+
+def finish_appending(wh: Warehouse) -> None:
+    """Append those pending envelopes that are not staged yet, then record them in ``staged_envelopes``.
+
+    Rows are also landed for streams, before they are staged: a stop in
+    between lands them again, which streams tolerate, but never loses them.
+    """
+    if not wh.exists("pending_envelopes"):
+        return
+    pending = wh.read("pending_envelopes")
+    if pending.isEmpty():
+        return
+    for endpoint, table in ENDPOINT_TABLES.items():
+        mine = pending.filter(F.col("endpoint") == endpoint).join(wh.read(table).select("id"), "id", "left_anti")
+        if not mine.isEmpty():
+            rows = mine.select("id", "update_ts", "value")
+            wh.land(table, rows)
+            wh.append(table, rows, unique_keys=[["id"]])
+    book = pending.select("endpoint", "extract_id", "seq", "id", "chunk", "path")
     if wh.exists("staged_envelopes"):
-        wh.append("staged_envelopes", book)
+        wh.append("staged_envelopes", book.join(wh.read("staged_envelopes"), ["endpoint", "id"], "left_anti"))
     else:
         wh.publish("staged_envelopes", book)
-    return out
+    wh.publish("pending_envelopes", pending.limit(0))
 
 
 def run_extract_to_staging(wh: Warehouse, pages: DataFrame, as_of: dt.datetime, chunk: int = 1000) -> DataFrame:
-    """Append envelopes of complete extracts to their staging tables; report failed extracts."""
+    """Append envelopes of complete extracts to their staging tables.
+
+    Every failed extract is listed in the table ``failed_extracts`` with the
+    offset and page that ended it, and stages nothing.
+    """
     result = P.scan(pages)
-    failed = result.extracts.filter(F.col("outcome") != F.lit(P.COMPLETE))
-    for r in failed.limit(100).collect():
-        log.warning("extract %s (%s) failed: %s at offset %s, page %s", r["extract_id"], r["endpoint"],
-                    r["outcome"], r["offending_offset"], r["offending_page_id"])
+    failed = wh.publish("failed_extracts", result.failed())
+    log.warning("%d extracts failed; the table failed_extracts lists them", failed.count())
     return append_envelopes(wh, pack_records(result.records, as_of, chunk), chunk)
 
 
@@ -150,10 +171,10 @@ def known_couriers(wh: Warehouse) -> DataFrame:
     return wh.read("dds_couriers").select(F.col("_id").alias("courier_id"))
 
 
-def run_load_deliveries(wh: Warehouse, on_error: str = "quarantine") -> DataFrame:
-    """Load staged deliveries; couriers must already be loaded in this run."""
+def run_load_deliveries(wh: Warehouse, on_error: str = "quarantine", known: DataFrame | None = None) -> DataFrame:
+    """Load staged deliveries; couriers must already be loaded in this run, or be given as ``known``."""
     _check_mode(on_error)
-    known = known_couriers(wh)
+    known = known_couriers(wh) if known is None else known
     result = LD.load_deliveries(wh.read("dds_deliveries"), wh.read("stg_deliveries"), known)
     counts = _reject_counts(result.rejects)
     if counts and on_error == "fail":
@@ -263,12 +284,13 @@ def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish deliveries only if nothing is rejected; otherwise keep the stored table."""
+    """Publish deliveries, then their couriers, only if nothing is rejected; otherwise keep all stored tables."""
     wh = seeded_warehouse(spark, tables_dir, "publish")
+    couriers = LD.load_dimension(wh.read("dds_couriers"), wh.read("stg_couriers")).table
     try:
-        wh.publish("dds_couriers", LD.load_dimension(wh.read("dds_couriers"), wh.read("stg_couriers")).table,
-                   rules=_dimension_rules(), unique_keys=[["_id"]])
-        return run_load_deliveries(wh, "fail")
+        published = run_load_deliveries(wh, "fail", couriers.select(F.col("_id").alias("courier_id")))
+        wh.publish("dds_couriers", couriers, rules=_dimension_rules(), unique_keys=[["_id"]])
+        return published
     except PublishError as err:
         log.warning("delivery load rejected: %s", err.violations)
         return wh.read("dds_deliveries")
@@ -293,9 +315,9 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
 
 def paged_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = P.scan(read_table(spark, tables_dir, "api_pages"))
-    for r in result.extracts.filter(F.col("outcome") != F.lit(P.COMPLETE)).limit(100).collect():
-        log.warning("extract %s failed: %s at offset %s, page %s", r["extract_id"], r["outcome"],
-                    r["offending_offset"], r["offending_page_id"])
+    report = scratch_location(spark, "failed-extracts")
+    result.failed().write.parquet(report)
+    log.warning("%d extracts failed; %s lists them", spark.read.parquet(report).count(), report)
     return result.records
 
 

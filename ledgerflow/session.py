@@ -35,13 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
     Where neither is set, falls back to a ``_checkpoints`` folder under the
-    SQL warehouse directory, which clusters place on shared storage, and
-    registers it as the context's checkpoint directory.
+    SQL warehouse directory of a local session and registers it as the
+    context's checkpoint directory.  On a cluster that folder might be on one
+    machine only, so there a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
