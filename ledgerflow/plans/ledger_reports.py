@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,3 +145,25 @@ def lookback_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str
     d = read_table(spark, tables_dir, "dds_deliveries")
     return d.filter(F.col("order_ts") >= ntz(lookback_bound(when))) \
         .withColumn("bound_text", F.lit(lookback_text(when)))
+
+
+def tariff_impact(spark: SparkSession, tables_dir: str,
+                  new_factors: tuple[str, ...] = ("0.90", "0.92", "0.93", "0.95")) -> DataFrame:
+    """What each settlement month would have cost under other payout factors, by rating tier.
+
+    ``new_factors`` has one factor per tier, lowest ratings first; the default
+    turns the tariff around, so that better ratings earn more.
+    """
+    d, c = _facts(spark, tables_dir)
+    months = L.known_courier_months(d, c)
+    rating = tariff.rounded_rating(F.col("rate_sum"), F.col("orders_count"))
+    other = [(bound, Decimal(factor)) for (bound, _), factor in zip(tariff.PAYOUT_TIERS, new_factors, strict=True)]
+    payout = lambda tiers: tariff.money(tariff.courier_payout(F.col("orders_total_sum"), tariff.payout_factor(rating, tiers)))
+    total = lambda column: F.sum(column).cast(tariff.TOTAL_TYPE).alias(column)
+    return months.select(
+        F.col("settlement_year").cast("int"), F.col("settlement_month").cast("int"),
+        tariff.tier_number(tariff.payout_factor(rating)).alias("tier"), "orders_total_sum",
+        payout(tariff.PAYOUT_TIERS).alias("current_payout"), payout(other).alias("new_payout"),
+    ).groupBy("settlement_year", "settlement_month", "tier").agg(
+        F.count("*").alias("couriers"), total("orders_total_sum"), total("current_payout"), total("new_payout"),
+    ).withColumn("difference", (F.col("new_payout") - F.col("current_payout")).cast(tariff.TOTAL_TYPE))

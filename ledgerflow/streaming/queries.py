@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.periods import parse_as_of
+from ledgerflow.functions.periods import parse_as_of, to_minute
 from ledgerflow.plans.warehouse_jobs import seeded_warehouse
 from ledgerflow.session import scratch_location
 from ledgerflow.sources.tables import read_table
@@ -24,7 +24,7 @@ FILES = 4
 
 def _land(spark: SparkSession, wh: Warehouse, tables_dir: str, table: str, by: str) -> str:
     rows = read_table(spark, tables_dir, table)
-    split = rows.repartition(FILES, F.date_trunc("minute", F.col(by)))
+    split = rows.repartition(FILES, to_minute(F.col(by)))
     wh.land(table, split)
     return wh.landing_path(table)
 
@@ -62,5 +62,3 @@ def stream_extract_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame
     wh.land("api_pages", pages.repartition(FILES, "page_id"))
     ck = scratch_location(spark, "stream-staging-checkpoint")
     return jobs.staging_stream(wh, wh.landing_path("api_pages"), ck, parse_as_of(None), max_files_per_trigger=1)
-
-

@@ -8,7 +8,7 @@ EXACT = [
     "courier_ledger", "courier_ledger_monthly", "monthly_courier_totals", "distinct_courier_months",
     "courier_rating_tiers", "window_month_count", "window_month_sum", "window_courier_rating",
     "window_courier_sum", "window_courier_tips", "lookback_scan", "delivery_time_stats",
-    "monthly_settlement_summary",
+    "monthly_settlement_summary", "tariff_impact",
 ]
 
 

@@ -2,14 +2,15 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import DEFAULT_AS_OF
+from ledgerflow.plans import warehouse_jobs
 from ledgerflow.schemas import API_PAGES_DDL
 from ledgerflow.session import scratch_location
 from ledgerflow.sources import api_pages
 from ledgerflow.streaming import jobs
+from ledgerflow.streaming import queries as stream_queries
 from ledgerflow.warehouse import Warehouse
 from tests.test_strictness import page
 
@@ -70,3 +71,36 @@ def test_month_totals_survive_stops_while_an_order_moves(spark, sf0001, monkeypa
     assert wh.read("dds_deliveries").where(F.col("order_id") == order.order_id).first().order_ts == moved
     expected = jobs._totals(wh.read("dds_deliveries"))
     assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def _without_id(df):
+    return sorted(tuple(r) for r in df.drop("id").collect())
+
+
+def test_stream_refresh_equals_batch_load(spark, sf001):
+    streamed = stream_queries.stream_refresh(spark, sf001)
+    batch = warehouse_jobs.load_deliveries(spark, sf001)
+    assert _without_id(streamed) == _without_id(batch)
+    assert streamed.select("id").distinct().count() == streamed.count()
+
+
+def test_stream_totals_equal_batch_totals(spark, sf001):
+    streamed = stream_queries.stream_courier_month_totals(spark, sf001)
+    batch = warehouse_jobs.load_deliveries(spark, sf001)
+    totals = batch.groupBy(F.col("courier_id"), F.year("order_ts").alias("y"), F.month("order_ts").alias("m")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sum").alias("s"), F.sum("tip_sum").alias("t"))
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in totals.collect())
+
+
+def test_stream_quarantine_equals_batch(spark, sf001):
+    from ledgerflow.plans import staging_reports
+    streamed = stream_queries.stream_quarantine_deliveries(spark, sf001)
+    batch = staging_reports.quarantine_deliveries(spark, sf001)
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_stream_staging_equals_scan(spark, sf001):
+    streamed = stream_queries.stream_extract_to_staging(spark, sf001)
+    scanned = warehouse_jobs.paged_source_scan(spark, sf001)
+    rows = lambda df: sorted((r.extract_id, r.record_offset, json.dumps(json.loads(r.record), sort_keys=True)) for r in df.collect())
+    assert rows(streamed) == rows(scanned)
