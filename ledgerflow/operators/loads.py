@@ -69,7 +69,8 @@ def load_deliveries(
     ``known_couriers`` (one ``courier_id`` column) should be the courier
     dimension as the same run's courier load leaves it.
     """
-    checked = Q.checked_deliveries(staged, known_couriers)
+    # Parsed and checked once, for the winners and for the rejects.
+    checked = _materialise(Q.checked_deliveries(staged, known_couriers))
     winners = _materialise(delivery_winners(checked))
     small = fits_broadcast(winners, BATCH_BROADCAST_ROWS)
     table = upsert(stored, winners.select("order_id", *DELIVERY_VALUE_COLUMNS), "order_id",

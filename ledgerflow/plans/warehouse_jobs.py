@@ -152,8 +152,7 @@ def _dimension_rules() -> list[Rule]:
 def run_load_dimension(wh: Warehouse, table: str, staging: str, on_error: str = "quarantine") -> DataFrame:
     _check_mode(on_error)
     result = LD.load_dimension(wh.read(table), wh.read(staging))
-    counts = _reject_counts(result.rejects)
-    if counts and on_error == "fail":
+    if on_error == "fail" and (counts := _reject_counts(result.rejects)):
         raise PublishError(table, counts)
     wh.publish(f"quarantine_{table}", result.rejects)
     return wh.publish(table, result.table, rules=_dimension_rules(), unique_keys=[["_id"]])
@@ -176,8 +175,7 @@ def run_load_deliveries(wh: Warehouse, on_error: str = "quarantine", known: Data
     _check_mode(on_error)
     known = known_couriers(wh) if known is None else known
     result = LD.load_deliveries(wh.read("dds_deliveries"), wh.read("stg_deliveries"), known)
-    counts = _reject_counts(result.rejects)
-    if counts and on_error == "fail":
+    if on_error == "fail" and (counts := _reject_counts(result.rejects)):
         raise PublishError("dds_deliveries", counts)
     wh.publish("quarantine_deliveries", result.rejects)
 
