@@ -5,10 +5,15 @@ newest valid version per key and upserts it.  Rejected records are
 returned with their reasons so callers can quarantine them or fail.
 The batch of winners is checkpointed once: it is sized, joined and
 anti-joined, and its lineage (JSON parsing of every envelope) is cut.
+
+Deliveries are stored in one folder per order month.  A load reads whole,
+writes and checks only the months that its batch takes orders from or puts
+them in; the files of all other months stay as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,18 +21,21 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import staging as S
-from ledgerflow.operators.joins import fits_broadcast
-from ledgerflow.operators.merge import BATCH_BROADCAST_ROWS, upsert
-from ledgerflow.operators.versions import newest_per_key
+from ledgerflow.operators.joins import fits_broadcast, maybe_broadcast
+from ledgerflow.operators.merge import BATCH_BROADCAST_ROWS, max_id, upsert
+from ledgerflow.operators.versions import newest_per_key, version_key
 from ledgerflow.schemas import DELIVERY_VALUE_COLUMNS
 from ledgerflow.session import checkpoint_root
+from ledgerflow.warehouse import PART, VERSION, Rule, Warehouse
+
+ORDER_MONTH = "year(order_ts) * 100 + month(order_ts)"
 
 
 @dataclass
-class LoadResult:
-    table: DataFrame
-    rejects: DataFrame
+class Batch:
+    """The newest valid version per key, with the hidden version column, and what was rejected."""
     winners: DataFrame
+    rejects: DataFrame
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -35,48 +43,74 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def dimension_winners(staged: DataFrame) -> DataFrame:
-    """Newest valid (``_id``, ``name``) per key, with its version columns."""
-    records = S.flatten(staged, ("_id", "name"))
-    return newest_per_key(Q.valid_dimension_records(records), "_id")
-
-
-def load_dimension(stored: DataFrame, staged: DataFrame) -> LoadResult:
-    """Upsert names of the newest valid staged records into a dimension."""
+def dimension_batch(staged: DataFrame) -> Batch:
+    """Names to load into a dimension."""
     records = S.flatten(staged, ("_id", "name"))
-    winners = _materialise(newest_per_key(Q.valid_dimension_records(records), "_id"))
-    small = fits_broadcast(winners, BATCH_BROADCAST_ROWS)
-    table = upsert(stored.select("_id", "name"), winners.select("_id", "name"), "_id", ("name",), small)
+    winners = newest_per_key(Q.valid_dimension_records(records), "_id")
     bad = S.bad_envelopes(staged).select(
         F.col("id").alias("staging_id"), F.lit(None).cast("int").alias("array_pos"),
         F.lit(None).cast("string").alias("_id"), F.lit(Q.BAD_ENVELOPE).alias("reason"))
-    rejects = Q.dimension_rejects(records).unionByName(bad)
-    return LoadResult(table, rejects, winners)
+    return Batch(_materialise(winners.select("_id", "name", version_key().alias(VERSION))),
+                 Q.dimension_rejects(records).unionByName(bad))
+
+
+def merged_dimension(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """``stored``, which has the version column, with newer names and new keys."""
+    return upsert(stored, winners, "_id", ("name",), fits_broadcast(winners, BATCH_BROADCAST_ROWS), version_col=VERSION)
 
 
 def delivery_winners(checked: DataFrame) -> DataFrame:
-    """Newest valid typed version per order, with provenance."""
+    """Newest valid typed version per order, with the hidden version column."""
     valid = checked.filter(F.size("reasons") == 0).select(
         "staging_id", "update_ts", "array_pos", "order_id", *DELIVERY_VALUE_COLUMNS)
-    return newest_per_key(valid, "order_id")
+    return newest_per_key(valid, "order_id").select("order_id", *DELIVERY_VALUE_COLUMNS, version_key().alias(VERSION))
 
 
-def load_deliveries(
-    stored: DataFrame, staged: DataFrame, known_couriers: DataFrame | None,
-) -> LoadResult:
-    """Upsert the newest valid staged delivery per order into the fact table.
+def delivery_batch(staged: DataFrame, known_couriers: DataFrame | None) -> Batch:
+    """Deliveries to load.
 
     ``known_couriers`` (one ``courier_id`` column) should be the courier
     dimension as the same run's courier load leaves it.
     """
     # Parsed and checked once, for the winners and for the rejects.
     checked = _materialise(Q.checked_deliveries(staged, known_couriers))
-    winners = _materialise(delivery_winners(checked))
-    small = fits_broadcast(winners, BATCH_BROADCAST_ROWS)
-    table = upsert(stored, winners.select("order_id", *DELIVERY_VALUE_COLUMNS), "order_id",
-                   DELIVERY_VALUE_COLUMNS, small, id_col="id")
-    rejects = Q.delivery_quarantine(staged, checked)
-    return LoadResult(table, rejects, winners)
+    return Batch(_materialise(delivery_winners(checked)), Q.delivery_quarantine(staged, checked))
+
+
+def publish_deliveries(wh: Warehouse, winners: DataFrame, rules: list[Rule] = (),
+                       checks: dict[str, Callable[[DataFrame], int]] | None = None) -> DataFrame:
+    """Upsert ``winners`` into ``dds_deliveries``, writing only the order months they touch.
+
+    A table not stored by month yet is written and checked whole, once.
+    """
+    table, small = "dds_deliveries", fits_broadcast(winners, BATCH_BROADCAST_ROWS)
+    stored = wh.read_versioned(table)
+    last_id = max_id(stored)
+    by_month = [f for f in wh.folders(table) if f"/{PART}=" in f]
+    carried, unique_keys, checks = [], [["order_id"], ["id"]], dict(checks or {})
+    if by_month:
+        before = stored_rows_for(stored, winners, "order_id").select(
+            "order_id", F.expr(ORDER_MONTH).alias("old_month"), F.col(VERSION).alias("old"))
+        newer = F.col("old").isNull() | (F.col(VERSION) > F.col("old"))
+        # Overlapping feeds repeat most orders; what is stored already touches no month.
+        winners = _materialise(winners.join(before, "order_id", "left").where(newer).drop("old"))
+        months = winners.selectExpr(ORDER_MONTH).union(winners.select("old_month").where("old_month is not null")).distinct()
+        # One value per calendar month reaches the driver.
+        touched = tuple(f"/{PART}={month}" for month, in months.collect())
+        if not touched:
+            return wh.read(table)
+        carried = [f for f in by_month if not f.endswith(touched)]
+        stored = wh.read_versioned(table, [f for f in by_month if f.endswith(touched)])
+        keys = maybe_broadcast(winners.select("order_id"), small)
+
+        def repeated(key: str) -> Callable[[DataFrame], int]:
+            return lambda written: written.join(keys, "order_id", "left_semi").groupBy(key).count().where("count > 1").count()
+
+        # Other rows were checked when they were first written, and new ids lie above all of theirs.
+        unique_keys = []
+        checks |= {"unique:order_id": repeated("order_id"), "unique:id": repeated("id")}
+    merged = upsert(stored, winners, "order_id", DELIVERY_VALUE_COLUMNS, small, id_col="id", version_col=VERSION, id_floor=last_id)
+    return wh.publish(table, merged, rules, unique_keys, checks, part=F.expr(ORDER_MONTH), carried=carried)
 
 
 def stored_rows_for(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,9 @@ from ledgerflow.operators.joins import maybe_broadcast
 from ledgerflow.operators.ordering import with_global_position
 
 # Batches up to this many rows are broadcast, so the stored table is never shuffled.
-BATCH_BROADCAST_ROWS = 2_000_000
+# A delivery has up to four texts of at most 255 characters, so this bounds a broadcast
+# at 400 MB; usual ones take a tenth of that.
+BATCH_BROADCAST_ROWS = 200_000
 
 
 def max_id(table: DataFrame, id_col: str = "id") -> int:
@@ -35,12 +37,12 @@ def assign_ids(new_keys: DataFrame, key: str | list[str], start_after: int, id_c
 
 def upsert(
     target: DataFrame, batch: DataFrame, key: str, update_cols: tuple[str, ...],
-    batch_is_small: bool, id_col: str | None = None, version_col: str | None = None,
+    batch_is_small: bool, id_col: str | None = None, version_col: str | None = None, id_floor: int | None = None,
 ) -> DataFrame:
     """Stored rows with matched values replaced, plus batch rows with new keys.
 
     With ``id_col``, matched rows keep their id and new rows get ids above
-    the stored maximum, ranked by key.  Columns come out in ``target`` order.
+    ``id_floor`` (default: the largest in ``target``), ranked by key.  Columns come out in ``target`` order.
     ``batch_is_small`` must come from a size check: a small batch is
     broadcast and the stored table is read in place without a shuffle;
     otherwise both sides are shuffled on the key in one full outer join.
@@ -70,7 +72,8 @@ def upsert(
         fresh = j.filter(F.col("_in_t").isNull()).select(key, *[F.col("_b_" + c) for c in update_cols], "_in_b")
     fresh = fresh.select(key, *[F.col("_b_" + c).alias(c) for c in update_cols])
     if id_col is not None:
-        ids = assign_ids(fresh.select(key), key, max_id(target, id_col), id_col)
+        floor = max_id(target, id_col) if id_floor is None else id_floor
+        ids = assign_ids(fresh.select(key), key, floor, id_col)
         fresh = fresh.join(ids, key, "inner")
     for c in out_cols:
         if c not in fresh.columns:

@@ -178,11 +178,6 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
                     *[f for f in DELIVERY_FIELDS if f != "order_id"])
 
 
-def _delivery_load(spark: SparkSession, tables_dir: str) -> LD.LoadResult:
-    return LD.load_deliveries(read_table(spark, tables_dir, "dds_deliveries"),
-                              _stg(spark, tables_dir, "deliveries"), _known_couriers(spark, tables_dir))
-
-
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "dds_deliveries")
     staged, checked = _checked(spark, tables_dir)

@@ -151,11 +151,11 @@ def _dimension_rules() -> list[Rule]:
 
 def run_load_dimension(wh: Warehouse, table: str, staging: str, on_error: str = "quarantine") -> DataFrame:
     _check_mode(on_error)
-    result = LD.load_dimension(wh.read(table), wh.read(staging))
-    if on_error == "fail" and (counts := _reject_counts(result.rejects)):
+    batch = LD.dimension_batch(wh.read(staging))
+    if on_error == "fail" and (counts := _reject_counts(batch.rejects)):
         raise PublishError(table, counts)
-    wh.publish(f"quarantine_{table}", result.rejects)
-    return wh.publish(table, result.table, rules=_dimension_rules(), unique_keys=[["_id"]])
+    wh.publish(f"quarantine_{table}", batch.rejects)
+    return wh.publish(table, LD.merged_dimension(wh.read_versioned(table), batch.winners), rules=_dimension_rules(), unique_keys=[["_id"]])
 
 
 def _delivery_rules() -> list[Rule]:
@@ -174,16 +174,15 @@ def run_load_deliveries(wh: Warehouse, on_error: str = "quarantine", known: Data
     """Load staged deliveries; couriers must already be loaded in this run, or be given as ``known``."""
     _check_mode(on_error)
     known = known_couriers(wh) if known is None else known
-    result = LD.load_deliveries(wh.read("dds_deliveries"), wh.read("stg_deliveries"), known)
-    if on_error == "fail" and (counts := _reject_counts(result.rejects)):
+    batch = LD.delivery_batch(wh.read("stg_deliveries"), known)
+    if on_error == "fail" and (counts := _reject_counts(batch.rejects)):
         raise PublishError("dds_deliveries", counts)
-    wh.publish("quarantine_deliveries", result.rejects)
+    wh.publish("quarantine_deliveries", batch.rejects)
 
     def orphans(df: DataFrame) -> int:
         return df.join(maybe_broadcast(known, fits_broadcast(known)), "courier_id", "left_anti").count()
 
-    return wh.publish("dds_deliveries", result.table, rules=_delivery_rules(),
-                      unique_keys=[["order_id"], ["id"]], checks={"unknown_courier": orphans})
+    return LD.publish_deliveries(wh, batch.winners, _delivery_rules(), {"unknown_courier": orphans})
 
 
 # -- ledger -----------------------------------------------------------------
@@ -205,8 +204,8 @@ def run_incremental_ledger_monthly(wh: Warehouse) -> DataFrame:
     stored_facts = wh.read("dds_deliveries")
     run_load_dimension(wh, "dds_couriers", "stg_couriers")
     known = known_couriers(wh)
-    result = LD.load_deliveries(stored_facts, wh.read("stg_deliveries"), known)
-    winners = result.winners
+    batch = LD.delivery_batch(wh.read("stg_deliveries"), known)
+    winners = batch.winners
     before = LD.stored_rows_for(stored_facts, winners, "order_id")
     value_cols = ["order_ts", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "sum", "tip_sum"]
     joined = winners.alias("w").join(before.alias("b"), "order_id", "left")
@@ -221,8 +220,8 @@ def run_incremental_ledger_monthly(wh: Warehouse) -> DataFrame:
         F.year("b.order_ts").alias("settlement_year"), F.month("b.order_ts").alias("settlement_month"))
     touched = new_keys.unionByName(old_keys).distinct().checkpoint(eager=True)
     small = fits_broadcast(touched, LD.BATCH_BROADCAST_ROWS)
-    new_facts = wh.publish("dds_deliveries", result.table, rules=_delivery_rules(), unique_keys=[["order_id"], ["id"]])
-    wh.publish("quarantine_deliveries", result.rejects)
+    new_facts = LD.publish_deliveries(wh, winners, _delivery_rules())
+    wh.publish("quarantine_deliveries", batch.rejects)
     facts = new_facts.withColumn("settlement_year", F.year("order_ts")).withColumn("settlement_month", F.month("order_ts"))
     facts = facts.join(maybe_broadcast(touched, small), list(LEDGER_KEY), "left_semi").drop(
         "settlement_year", "settlement_month")
@@ -284,7 +283,7 @@ def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish deliveries, then their couriers, only if nothing is rejected; otherwise keep all stored tables."""
     wh = seeded_warehouse(spark, tables_dir, "publish")
-    couriers = LD.load_dimension(wh.read("dds_couriers"), wh.read("stg_couriers")).table
+    couriers = LD.merged_dimension(wh.read_versioned("dds_couriers"), LD.dimension_batch(wh.read("stg_couriers")).winners)
     try:
         published = run_load_deliveries(wh, "fail", couriers.select(F.col("_id").alias("courier_id")))
         wh.publish("dds_couriers", couriers, rules=_dimension_rules(), unique_keys=[["_id"]])

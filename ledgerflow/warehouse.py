@@ -7,6 +7,10 @@ written rows with complete Spark jobs, and only then creates a
 load therefore leaves the previous version readable, and nothing already
 published is ever modified.  One writer per table is assumed.
 
+A version may carry over folders of the one before it, so that an append
+writes new rows only, and a load only those parts of a table that it changes.
+The file ``_PARTS`` of such a version lists all folders that hold its rows.
+
 A warehouse may be seeded from a folder of ``<table>.parquet`` files: a
 table with no published version reads from its seed.
 """
@@ -20,13 +24,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import fits_broadcast, maybe_broadcast
 from ledgerflow.schemas import TABLE_DDL
 from ledgerflow.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
-# Order of a record version: load time present, load time, staging id, position.
+PARTS = "_PARTS"
+PART = "part"
+# An append to a table in this many folders writes it anew as one.
+MOST_FOLDERS = 200
+# Hidden column with the order of a record version: load time present, load time, staging id, position.
+VERSION = "_version"
 VERSION_DDL = "struct<has_ts:boolean,ts:timestamp_ntz,sid:bigint,pos:int>"
 
 
@@ -82,38 +92,47 @@ class Warehouse:
         return f"{self.root}/{table}/v={n:06d}"
 
     # -- reading ---------------------------------------------------------
-    def current_path(self, table: str) -> str | None:
+    def folders(self, table: str) -> list[str]:
+        """The folders with the newest published version's rows, relative to the table's own; none if unpublished."""
         published = [n for n, ok in self._versions(table) if ok]
-        return self._version_path(table, published[-1]) if published else None
+        if not published:
+            return []
+        path = self._version_path(table, published[-1])
+        p, fs = self._fs(f"{path}/{PARTS}")
+        if not fs.exists(p):
+            return [path.rsplit("/", 1)[1]]
+        stream = fs.open(p)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
+        finally:
+            stream.close()
+
+    def _read_folders(self, table: str, folders: list[str], ddl: str | None) -> DataFrame:
+        if not folders and ddl:
+            return self.spark.createDataFrame([], ddl)
+        reader = self.spark.read.schema(ddl) if ddl else self.spark.read
+        return reader.parquet(*[f"{self.root}/{table}/{folder}" for folder in folders])
 
     def has_seed(self, table: str) -> bool:
         return self.seed_dir is not None and self._exists(table_path(self.seed_dir, table))
 
     def exists(self, table: str) -> bool:
-        return self.current_path(table) is not None or self.has_seed(table)
+        return bool(self.folders(table)) or self.has_seed(table)
 
     def read(self, table: str) -> DataFrame:
-        path = self.current_path(table)
-        if path is not None:
-            reader = self.spark.read
-            if table in TABLE_DDL:
-                reader = reader.schema(TABLE_DDL[table])
-            return reader.parquet(path)
-        if self.has_seed(table):
+        folders = self.folders(table)
+        if not folders and self.has_seed(table):
             return read_table(self.spark, self.seed_dir, table)
-        if table in TABLE_DDL:
-            return self.spark.createDataFrame([], TABLE_DDL[table])
-        raise FileNotFoundError(f"table {table} has no published version and no seed")
-
-    def read_versioned(self, table: str, version_col: str = "_version") -> DataFrame:
-        """The table with its hidden version column (NULL where never recorded)."""
-        base = self.read(table)
-        path = self.current_path(table)
-        if path is not None:
-            raw = self.spark.read.parquet(path)
-            if version_col in raw.columns:
-                return raw.select(*base.columns, version_col)
-        return base.withColumn(version_col, F.lit(None).cast(VERSION_DDL))
+        if not folders and table not in TABLE_DDL:
+            raise FileNotFoundError(f"table {table} has no published version and no seed")
+        return self._read_folders(table, folders, TABLE_DDL.get(table))
+
+    def read_versioned(self, table: str, folders: list[str] | None = None) -> DataFrame:
+        """The table, or some of its folders, with the hidden version column (NULL where never recorded)."""
+        folders = self.folders(table) if folders is None else folders
+        if not self.folders(table) and self.has_seed(table):
+            return self.read(table).withColumn(VERSION, F.lit(None).cast(VERSION_DDL))
+        return self._read_folders(table, folders, f"{TABLE_DDL[table]}, {VERSION} {VERSION_DDL}")
 
     def land(self, table: str, rows: DataFrame) -> str:
         """Append rows to the table's landing folder, the append-only log streams follow."""
@@ -127,30 +146,45 @@ class Warehouse:
     # -- publishing ------------------------------------------------------
     def publish(self, table: str, candidate: DataFrame, rules: list[Rule] = (),
                 unique_keys: list[list[str]] | None = None,
-                checks: dict[str, Callable[[DataFrame], int]] | None = None) -> DataFrame:
+                checks: dict[str, Callable[[DataFrame], int]] | None = None,
+                part: Column | None = None, carried: list[str] = ()) -> DataFrame:
         """Write ``candidate`` as a new version, validate it, then mark it published.
 
         Rules run as complete jobs over the written rows, so an action cannot
         be optimised away and the candidate is computed only once.  On a
         violation the unpublished version this call wrote is removed and
         :class:`PublishError` reports counts per rule.
+
+        With ``part``, each of its values gets a folder of its own.  The
+        folders in ``carried``, from the version before, belong to the new one
+        too; they were checked when they were written.
         """
         versions = self._versions(table)
         n = (versions[-1][0] + 1) if versions else 1
         path = self._version_path(table, n)
-        candidate.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path)
+        if part is None:
+            candidate.write.mode("errorifexists").parquet(path)
+        else:
+            # Rows of a part come together in few files, and a large part is still written by many tasks.
+            together = candidate.withColumn(PART, part).hint("rebalance", F.col(PART))
+            together.write.mode("errorifexists").partitionBy(PART).parquet(path)
+        written = self.spark.read.schema(candidate.schema).parquet(path)
         violations = self._violations(written, rules, unique_keys)
         for name, check in (checks or {}).items():
             bad = int(check(written))
             if bad:
                 violations[name] = bad
+        p, fs = self._fs(path)
         if violations:
-            p, fs = self._fs(path)
             fs.delete(p, True)
             raise PublishError(table, violations)
-        p, fs = self._fs(f"{path}/{MARKER}")
-        fs.create(p, False).close()
+        if part is not None or carried:
+            own = [p.getName()] if part is None else [
+                f"{p.getName()}/{st.getPath().getName()}" for st in fs.listStatus(p) if st.isDirectory()]
+            out = fs.create(self._fs(f"{path}/{PARTS}")[0], False)
+            out.write(bytearray("\n".join([*carried, *own]), "utf-8"))
+            out.close()
+        fs.create(self._fs(f"{path}/{MARKER}")[0], False).close()
         log.info("published %s version %d", table, n)
         return self.read(table)
 
@@ -165,7 +199,16 @@ class Warehouse:
             counts[f"unique:{','.join(keys)}"] = int(dup)
         return {k: v for k, v in counts.items() if v}
 
-    def append(self, table: str, rows: DataFrame, **kwargs) -> DataFrame:
-        """Publish the current rows plus ``rows``; stored rows stay unchanged."""
+    def append(self, table: str, rows: DataFrame, unique_keys: list[list[str]] | None = None) -> DataFrame:
+        """Publish the current rows plus ``rows``, which alone are written and checked."""
         current = self.read(table)
-        return self.publish(table, current.unionByName(rows.select(*current.columns)), **kwargs)
+        rows = rows.select(*current.columns)
+        folders = self.folders(table)
+        if not 0 < len(folders) < MOST_FOLDERS:
+            return self.publish(table, current.unionByName(rows), unique_keys=unique_keys)
+
+        def stored_already(keys: list[str]) -> Callable[[DataFrame], int]:
+            return lambda new: current.join(maybe_broadcast(new.select(*keys), fits_broadcast(new)), keys, "left_semi").count()
+
+        checks = {f"stored:{','.join(keys)}": stored_already(keys) for keys in unique_keys or []}
+        return self.publish(table, rows, unique_keys=unique_keys, checks=checks, carried=folders)

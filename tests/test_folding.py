@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import loads as LD
 from ledgerflow.operators import quality as Q
+from ledgerflow.operators.merge import upsert
 from ledgerflow.plans.history_reports import snapshot_fold_totals
+from ledgerflow.schemas import DELIVERY_VALUE_COLUMNS
 from ledgerflow.sources.tables import read_table
 
 
@@ -25,7 +27,8 @@ def test_fold_matches_replay(spark, sf001):
         else:
             upto = F.col("update_ts").isNull() | (_run("update_ts") <= F.lit(row.run_minute))
         known = Q.known_courier_ids(dim, stg_c.filter(upto))
-        state = LD.load_deliveries(stored, stg_d.filter(upto), known).table
+        winners = LD.delivery_batch(stg_d.filter(upto), known).winners
+        state = upsert(stored, winners, "order_id", DELIVERY_VALUE_COLUMNS, True, id_col="id")
         totals = state.agg(F.count(F.lit(1)), F.sum("sum"), F.sum("tip_sum")).first()
         assert (row.orders, row.total_sum, row.tips_sum) == tuple(totals)
         current = {tuple(r) for r in state.drop("id").collect()}
