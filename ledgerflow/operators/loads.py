@@ -60,10 +60,10 @@ def merged_dimension(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def delivery_winners(checked: DataFrame) -> DataFrame:
-    """Newest valid typed version per order, with the hidden version column."""
+    """Newest valid typed version per order, with provenance."""
     valid = checked.filter(F.size("reasons") == 0).select(
         "staging_id", "update_ts", "array_pos", "order_id", *DELIVERY_VALUE_COLUMNS)
-    return newest_per_key(valid, "order_id").select("order_id", *DELIVERY_VALUE_COLUMNS, version_key().alias(VERSION))
+    return newest_per_key(valid, "order_id")
 
 
 def delivery_batch(staged: DataFrame, known_couriers: DataFrame | None) -> Batch:
@@ -74,7 +74,8 @@ def delivery_batch(staged: DataFrame, known_couriers: DataFrame | None) -> Batch
     """
     # Parsed and checked once, for the winners and for the rejects.
     checked = _materialise(Q.checked_deliveries(staged, known_couriers))
-    return Batch(_materialise(delivery_winners(checked)), Q.delivery_quarantine(staged, checked))
+    winners = delivery_winners(checked).select("order_id", *DELIVERY_VALUE_COLUMNS, version_key().alias(VERSION))
+    return Batch(_materialise(winners), Q.delivery_quarantine(staged, checked))
 
 
 def publish_deliveries(wh: Warehouse, winners: DataFrame, rules: list[Rule] = (),
