@@ -3,8 +3,9 @@
 Texts become templates: numbers, units after numbers, and names (capitalised
 words inside a sentence) turn into typed placeholders, and other words are
 lower-cased.  Windows of five template words are joined by their hashes.  Along
-each alignment of a document with a question, the values in the placeholders
-must then map one to one: "Ann" may have become "Tom", but everywhere.
+each alignment of a document with a question, names must then map one to one:
+"Ann" may have become "Tom", but everywhere.  Windows whose names do not are left
+out.  Numbers and units may change freely, as different ones often become equal.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ class Templates:
         return code
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-        """Window hashes, which of them say enough, the words, and which words are placeholders."""
+        """Window hashes, which of them say enough, the words, and which words are names."""
         tokens = _TOKEN.findall(text or "")
         codes = list(map(self.known.get, tokens))
         if None in codes:
@@ -81,11 +82,11 @@ class Templates:
             plain += kinds[i : i + count] == PLAIN
         hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
         at = np.flatnonzero(words)
-        return hashes, plain >= PLAIN_WORDS, [tokens[i] for i in at] if (kinds != PLAIN).any() else [], kinds != PLAIN
+        return hashes, plain >= PLAIN_WORDS, [tokens[i] for i in at] if (kinds == CAPITAL).any() else [], kinds == CAPITAL
 
 
 def windows(texts: DataFrame, id_col: str, text_col: str = "text", present: bytes | None = None) -> DataFrame:
-    """``id``, ``place``, ``window`` (hash) and ``slots`` (lower-cased placeholder values) of template windows.
+    """``id``, ``place``, ``window`` (hash) and ``slots`` (lower-cased names) of template windows.
 
     With ``present``, a bitmap of leading hash bits, only windows that it
     holds are returned.
@@ -134,7 +135,7 @@ def leaked_questions(
     """``doc_id``, ``item_id``, ``windows`` and ``coverage`` for each document that holds a benchmark question.
 
     A document holds a question if at least ``coverage`` of the question's
-    windows occur in it with consistent placeholder values.  Questions of
+    windows occur in it with consistent names.  Questions of
     fewer than five words, or of placeholders almost alone, have no windows
     and are never found.  Null texts hold nothing; repeated rows count once.
     """
@@ -148,11 +149,12 @@ def leaked_questions(
         F.arrays_zip(F.col("q.slots").alias("asked"), F.col("d.slots").alias("held")).alias("slots"))
     met = materialise(met, "shared-windows")
     aligned = ["doc_id", "item_id", "shift"]
-    values = met.where(F.size("slots") > 0).select(*aligned, F.explode("slots").alias("slot")).select(*aligned, "slot.*").distinct()
-    clash = values.groupBy(*aligned).agg(
-        F.count("*").alias("pairs"), F.count_distinct("asked").alias("asked"), F.count_distinct("held").alias("held"),
-    ).where("pairs > asked or pairs > held")
-    shared = met.join(clash, aligned, "left_anti").groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("windows"))
+    names = met.select(*aligned, F.explode("slots").alias("slot")).groupBy(*aligned).agg(F.collect_set("slot").alias("names"))
+    unlike = lambda one, other: (one["asked"] == other["asked"]) != (one["held"] == other["held"])
+    clash = names.select(*aligned, F.filter(
+        "names", lambda one: F.exists("names", lambda other: unlike(one, other))).alias("clashing")).where(F.size("clashing") > 0)
+    consistent = ~F.coalesce(F.arrays_overlap("slots", "clashing"), F.lit(False))
+    shared = met.join(clash, aligned, "left").where(consistent).groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("windows"))
     share = F.col("windows") / F.col("size")
     return shared.join(sizes.withColumnRenamed("id", "item_id"), "item_id").select(
         "doc_id", "item_id", "windows", share.alias("coverage")).where(share >= coverage)

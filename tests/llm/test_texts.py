@@ -135,6 +135,18 @@ def test_reparameterised_questions_are_found(spark):
     assert decontamination.leaked_questions(docs.where("false"), bench).count() == 0
 
 
+def test_numbers_change_freely_and_a_clash_costs_its_windows_only(spark):
+    # An invented problem, asked again with numbers that become equal or differ, and with one name out of line.
+    asked = ("If the trader {} buys {} boxes and then {} more boxes and loses {} boxes on the way how many boxes are left "
+             "for the people of the small town who wait at the old market until {} comes back from the long way home")
+    bench = spark.createDataFrame([(1, asked.format("Ann", 12, 5, 5, "Ann"))], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, asked.format("Ann", 4, 4, 4, "Ann")), (2, asked.format("Tom", 20, 3, 9, "Tom")), (3, asked.format("Tom", 12, 5, 5, "Jim")),
+    ], "doc_id long, text string")
+    found = {row.doc_id: row.coverage for row in decontamination.leaked_questions(docs, bench, 0.7).collect()}
+    assert found[1] == found[2] == 1.0 and 0.7 <= found[3] < 1.0
+
+
 # Invented addresses and numbers, valid and not.
 PRIVATE = [
     "Write to a.b+c@mail-1.example.com, or x@y", "é 10.0.0.255 and 1.2.3.256 and 1.2.3.4.5", "4111 1111 1111 1111 or 4111111111111112",
