@@ -1,8 +1,9 @@
 """Finding benchmark questions in documents, also where their numbers, names or units were changed.
 
 Texts become templates: numbers, units after numbers, and names (capitalised
-words inside a sentence) turn into typed placeholders, and other words are
-lower-cased.  Windows of five template words are joined by their hashes.  Along
+words) turn into typed placeholders, and other words are lower-cased.  A
+capitalised word that starts a sentence may be either, so windows that hold one
+have two forms, and a match of either counts.  Windows of five template words are joined by their hashes.  Along
 each alignment of a document with a question, names must then map one to one:
 "Ann" may have become "Tom", but everywhere.  Windows whose names do not are left
 out.  Numbers and units may change freely, as different ones often become equal.
@@ -60,8 +61,12 @@ class Templates:
             self.known[token] = code
         return code
 
-    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-        """Window hashes, which of them say enough, the words, and which words are names."""
+    def of(self, text: str | None) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """The words, and two forms of the windows: with words that start sentences as plain words, and as names.
+
+        Each form has the window hashes, which windows to use, and which words
+        are names.  The second form uses only windows that hold such a word.
+        """
         tokens = _TOKEN.findall(text or "")
         codes = list(map(self.known.get, tokens))
         if None in codes:
@@ -71,25 +76,40 @@ class Templates:
         words = kinds != END
         before = np.concatenate([[END], kinds[:-1]])[words]
         codes, kinds = codes[words] & ~np.uint64(7), kinds[words]
-        kinds[(kinds == CAPITAL) & (before == END)] = PLAIN
+        first = (kinds == CAPITAL) & (before == END)
+        kinds[first] = PLAIN
         kinds[(kinds == UNIT) & (before != NUMBER)] = PLAIN
         for kind, code in PLACEHOLDERS.items():
             codes[kinds == kind] = code
-        count = max(0, len(codes) - WINDOW + 1)
-        hashes, plain = np.zeros(count, np.uint64), np.zeros(count, np.int8)
-        for i in range(WINDOW):
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + count]
-            plain += kinds[i : i + count] == PLAIN
-        hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        forms = [(*_hashed(codes, kinds), kinds == CAPITAL)]
+        if first.any():
+            codes[first], kinds[first] = PLACEHOLDERS[CAPITAL], CAPITAL
+            hashes, useful = _hashed(codes, kinds)
+            holds = np.zeros(len(hashes), bool)
+            for i in range(WINDOW):
+                holds |= first[i : i + len(hashes)]
+            forms.append((hashes, useful & holds, kinds == CAPITAL))
         at = np.flatnonzero(words)
-        return hashes, plain >= PLAIN_WORDS, [tokens[i] for i in at] if (kinds == CAPITAL).any() else [], kinds == CAPITAL
+        return [tokens[i] for i in at] if (kinds == CAPITAL).any() else [], forms
+
+
+def _hashed(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each window, and whether it has enough plain words."""
+    count = max(0, len(codes) - WINDOW + 1)
+    hashes, plain = np.zeros(count, np.uint64), np.zeros(count, np.int8)
+    for i in range(WINDOW):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + count]
+        plain += kinds[i : i + count] == PLAIN
+    return (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9), plain >= PLAIN_WORDS
 
 
 def windows(texts: DataFrame, id_col: str, text_col: str = "text", present: bytes | None = None) -> DataFrame:
-    """``id``, ``place``, ``window`` (hash) and ``slots`` (lower-cased names) of template windows.
+    """``id``, ``place``, ``window``, ``form`` (hashes) and ``slots`` (lower-cased names) of template windows.
 
-    With ``present``, a bitmap of leading hash bits, only windows that it
-    holds are returned.
+    ``form`` is what texts are compared by.  A window that holds the start of a
+    sentence can have two forms; ``window`` is the same for both.
+    With ``present``, a bitmap of leading hash bits, only forms that it holds
+    are returned.
     """
     shift = np.uint64(64 - FILTER_BITS)
 
@@ -97,29 +117,31 @@ def windows(texts: DataFrame, id_col: str, text_col: str = "text", present: byte
         templates = Templates()
         bits = None if present is None else np.unpackbits(np.frombuffer(present, np.uint8), bitorder="little").view(bool)
         for batch in batches:
-            ids, places, found, slots = [], [], [], []
+            ids, places, found, compared, slots = [], [], [], [], []
             for key, text in zip(batch.column(0), batch.column(1)):
-                hashes, useful, words, open_ = templates.of(text.as_py())
-                if bits is not None:
-                    useful &= bits[(hashes >> shift).astype(np.int64)]
-                at = np.flatnonzero(useful)
-                ids += [key.as_py()] * len(at)
-                places += at.tolist()
-                found.append(hashes[at].view(np.int64))
-                slots += [[words[i].lower() for i in range(p, p + WINDOW) if open_[i]] if words else [] for p in at.tolist()]
+                words, forms = templates.of(text.as_py())
+                for hashes, useful, names in forms:
+                    if bits is not None:
+                        useful &= bits[(hashes >> shift).astype(np.int64)]
+                    at = np.flatnonzero(useful)
+                    ids += [key.as_py()] * len(at)
+                    places += at.tolist()
+                    found.append(forms[0][0][at].view(np.int64))
+                    compared.append(hashes[at].view(np.int64))
+                    slots += [[words[i].lower() for i in range(p, p + WINDOW) if names[i]] if words else [] for p in at.tolist()]
             if ids:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, batch.schema.field(0).type), pa.array(places, pa.int64()),
-                     pa.array(np.concatenate(found)), pa.array(slots, pa.list_(pa.string()))],
-                    ["id", "place", "window", "slots"])
+                    [pa.array(ids, batch.schema.field(0).type), pa.array(places, pa.int64()), pa.array(np.concatenate(found)),
+                     pa.array(np.concatenate(compared)), pa.array(slots, pa.list_(pa.string()))],
+                    ["id", "place", "window", "form", "slots"])
 
     kind = texts.schema[id_col].dataType.simpleString()
-    return texts.select(id_col, text_col).mapInArrow(cut, f"id {kind}, place bigint, window bigint, slots array<string>")
+    return texts.select(id_col, text_col).mapInArrow(cut, f"id {kind}, place bigint, window bigint, form bigint, slots array<string>")
 
 
 def _bitmap(questions: DataFrame) -> bytes:
-    """One bit for each value of the leading hash bits, set where a question has such a window."""
-    leading = F.shiftrightunsigned("window", 64 - FILTER_BITS)
+    """One bit for each value of the leading hash bits, set where a question has such a form of a window."""
+    leading = F.shiftrightunsigned("form", 64 - FILTER_BITS)
     rows = questions.groupBy(F.floor(leading / BUCKET).alias("bucket")).agg(
         F.bitmap_construct_agg(leading % BUCKET).alias("bits")).collect()
     out = bytearray((1 << FILTER_BITS) // 8)
@@ -143,8 +165,8 @@ def leaked_questions(
     own = windows(docs, id_col, text_col, _bitmap(questions))
     sizes = questions.groupBy("id").agg(F.count_distinct("window").alias("size"))
     q, d = questions.alias("q"), own.alias("d")
-    met = d.join(q, "window").select(
-        F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), "window",
+    met = d.join(q, "form").select(
+        F.col("d.id").alias("doc_id"), F.col("q.id").alias("item_id"), F.col("q.window").alias("window"),
         (F.col("d.place") - F.col("q.place")).alias("shift"),
         F.arrays_zip(F.col("q.slots").alias("asked"), F.col("d.slots").alias("held")).alias("slots"))
     met = materialise(met, "shared-windows")

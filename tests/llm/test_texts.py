@@ -147,6 +147,16 @@ def test_numbers_change_freely_and_a_clash_costs_its_windows_only(spark):
     assert found[1] == found[2] == 1.0 and 0.7 <= found[3] < 1.0
 
 
+def test_names_that_start_sentences_may_change(spark):
+    # An invented problem about Tom, asked again about Jim.
+    asked = ("{0} has 12 apples and buys 5 more at the market. {0} gives 3 of them to a friend. "
+             "How many apples does he have now?")
+    bench = spark.createDataFrame([(1, asked.format("Tom"))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, asked.format("Jim")), (2, asked.format("Tom")), (3, asked.format("Jim").lower())], "doc_id long, text string")
+    found = {row.doc_id: row.coverage for row in decontamination.leaked_questions(docs, bench).collect()}
+    assert found == {1: 1.0, 2: 1.0}
+
+
 # Invented addresses and numbers, valid and not.
 PRIVATE = [
     "Write to a.b+c@mail-1.example.com, or x@y", "é 10.0.0.255 and 1.2.3.256 and 1.2.3.4.5", "4111 1111 1111 1111 or 4111111111111112",
