@@ -29,7 +29,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Neighbouring groups of digits are one number; any other word with a digit stands alone.
+_GROUP = r"[+(]?+[0-9][0-9()./-]*+"
+CANDIDATE = (
+    rf"(?<!\S)(?:{_GROUP}(?!\S)(?:\x20{_GROUP}(?!\S))*+(?:\x20{_GROUP}[^\sA-Za-z0-9]*+(?!\S))?+|[^\s0-9]*+[0-9]\S*+)")
+# Stands for each character of a known value while candidates are sought.
+COVER = "\ufffc"
 IDENTIFIER = "identifier"
 LEAST_DIGITS = 6
 LEAST_INSTANCES = 5
@@ -91,6 +96,20 @@ def find_spans(text: Column) -> dict[str, Column]:
         for kind, pattern in PATTERNS.items()}
 
 
+def _context(before: Column) -> Column:
+    """The two words before a value, which may follow a bracket or quote."""
+    return F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s+[^\s\w]*$", 1)).alias("context")
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with the characters of ``spans`` covered, so that no candidate runs into one."""
+    def cover(state: Column, span: Column) -> Column:
+        size = span["end"] - span["start"]
+        return F.overlay(state, F.repeat(F.lit(COVER), size), span["start"] + 1, size)
+
+    return F.aggregate(spans, text, cover)
+
+
 def discover(mentions: DataFrame) -> DataFrame:
     """Instances that contexts reveal: ``instance`` for each unknown one with a high score.
 
@@ -117,22 +136,27 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     There is an array of ``start``, ``end`` (code points, end exclusive) for
     each of ``email``, ``ip``, ``card`` and ``phone``, and one for
-    ``identifier``: numbers of six or more digits that share their context
+    ``identifier``: numbers of six or more digits, also in groups, that share their context
     with at least five known values and overlap none.  A null text counts as
     empty; repeated rows each get their spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumns(
-        find_spans(F.col("text")) | {IDENTIFIER: F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), CANDIDATE))})
+    known = reduce(F.concat, (F.col(kind) for kind in PATTERNS))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumns(find_spans(F.col("text"))).withColumn(
+        IDENTIFIER, F.when(F.col("text").rlike("[0-9]"), matches(_without(F.col("text"), known), CANDIDATE)))
     rows = materialise(rows.withColumn("text_key", F.xxhash64("text")).drop("text"), "personal-data")
 
-    known = reduce(F.concat, (F.col(kind) for kind in PATTERNS))
-    candidates = rows.select("doc_id", "text_key", known.alias("seeds"), F.explode(IDENTIFIER).alias("span")).select(
-        "doc_id", "text_key", F.exists("seeds", lambda s: (s["start"] < F.col("span.end")) & (s["end"] > F.col("span.start"))).alias("known"),
-        "span.start", "span.end", _digits(F.col("span.found")).alias("instance"),
-        F.lower(F.regexp_extract("span.before", r"(\S+\s+\S+)\s+$", 1)).alias("context"))
-    candidates = candidates.withColumn("known", F.col("known").cast("int")).where((F.length("instance") >= LEAST_DIGITS) | (F.col("known") == 1))
-    found = candidates.where("known = 0").join(discover(candidates), "instance").distinct().groupBy("doc_id", "text_key").agg(
+    def seeds(kind: str) -> Column:
+        value = F.lower if kind == "email" else _digits
+        return F.transform(kind, lambda s: F.struct(_context(s["before"]), value(s["found"]).alias("instance")))
+
+    seen = rows.select(F.explode(F.concat(*map(seeds, PATTERNS))).alias("seed")).select("seed.*", F.lit(1).alias("known"))
+    candidates = rows.select("doc_id", "text_key", F.explode(IDENTIFIER).alias("span")).where(
+        ~F.contains("span.found", F.lit(COVER))).select(
+        "doc_id", "text_key", "span.start", "span.end", _digits(F.col("span.found")).alias("instance"), _context(F.col("span.before"))
+    ).where(F.length("instance") >= LEAST_DIGITS)
+    mentions = seen.unionByName(candidates.select("context", "instance", F.lit(0).alias("known")))
+    found = candidates.join(discover(mentions), "instance").distinct().groupBy("doc_id", "text_key").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias(IDENTIFIER))
     bare = lambda kind: F.transform(kind, lambda s: F.struct(s["start"], s["end"])).alias(kind)
     spans = rows.select("doc_id", "text_key", *(bare(kind) for kind in PATTERNS))

@@ -198,6 +198,18 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert all(not spans for doc, spans in found.items() if doc != 90)
 
 
+def test_whole_values_are_seeds_and_grouped_numbers_are_found(spark):
+    # Invented phone numbers, cards and addresses; the last of each kind has no known form.
+    rows = [(i, f"Please reach me at +1 (974) 555-{3420 + i} today") for i in range(12)]
+    rows += [(20 + i, f"then write to <{name}@example.com> soon") for i, name in enumerate(["ann", "bob", "eve", "kim", "lee", "max"])]
+    rows += [(90, "Please reach me at (974) 555-3436, or later"), (91, "then write to 55 10 20 30 soon"), (92, "it was at (974) 555-3436, once"),
+             (93, "Please reach me at 974 555 9999 +1 (974) 555-3421")]
+    found = {row.doc_id: [tuple(s) for s in row.identifier] for row in personal_data.personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[90] == [(19, 34)] and found[91] == [(14, 25)] and found[93] == [(19, 31)]
+    assert all(not spans for doc, spans in found.items() if doc < 90)
+
+
 def test_toxicity_learns_held_out_words(spark):
     random = np.random.default_rng(2)
     words = np.array([f"word{i}" for i in range(300)])
