@@ -10,7 +10,7 @@ tiles of bounded size, so a dense group larger than the window loses no link.
 
 from __future__ import annotations
 
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, log, pi
 
 import numpy as np
 import pandas as pd
@@ -27,15 +27,18 @@ WINDOW = 256
 MISSED = 0.01
 TILE = 1024
 SEED = 11
+# Passes that are sorted to see how the hashes divide the vectors, and the part of the places that must be covered.
+TRIALS = 4
+COVERED = 0.95
 
 
-def passes_needed(vectors: int, threshold: float, window: int, missed: float) -> int:
+def passes_needed(bits: int, threshold: float, missed: float) -> int:
     """Passes after which a pair at ``threshold`` has been missed with a chance of about ``missed``.
 
-    Two vectors meet in a window if they agree on as many leading hashes as it
-    takes to cut the table into windows.
+    Two vectors meet in a window if they agree on the ``bits`` leading hashes
+    that it takes to cut the table into windows.
     """
-    agree = (1 - acos(threshold) / pi) ** max(1.0, log2(max(vectors, 1) / window))
+    agree = (1 - acos(threshold) / pi) ** max(1, bits)
     return max(2, ceil(log(missed) / log(1 - agree)))
 
 
@@ -71,6 +74,29 @@ def _projection_keys(passes: int):
     return keys
 
 
+def _sorted_keys(classes: DataFrame, passes: int) -> DataFrame:
+    """``node``, ``dimension``, ``turn`` and ``key`` of each vector in each pass, with the ``position`` in sorted order."""
+    rows = classes.select(
+        "node", F.size("vector").alias("dimension"), F.posexplode(_projection_keys(passes)("vector")).alias("turn", "key"))
+    return with_global_position(rows, [F.col(c) for c in ("dimension", "turn", "key", "node")], "position")
+
+
+def bits_to_windows(classes: DataFrame, threshold: float, window: int) -> int:
+    """How many leading hashes cut nearly all of the table into windows.
+
+    Vectors that point in similar directions share many hashes, so this is
+    measured: rows one window apart still share all but the last of them.
+    Rows whose whole keys are as close as those of linked vectors do not count,
+    since a group larger than the window is held together by its neighbours.
+    """
+    placed = materialise(_sorted_keys(classes, TRIALS), "trial-keys")
+    later = placed.select((F.col("position") - window).alias("position"), "dimension", "turn", F.col("key").alias("other"))
+    unlike = placed.join(later, ["position", "dimension", "turn"]).select(F.col("key").bitwiseXOR(F.col("other")).alias("unlike")).where(
+        F.bit_count("unlike") > 64 * acos(threshold) / pi)
+    shared = unlike.agg(F.percentile_approx(64 - F.length(F.bin("unlike")), COVERED, 10_000)).first()[0]
+    return 0 if shared is None else shared + 1
+
+
 def window_links(classes: DataFrame, threshold: float, window: int, passes: int) -> DataFrame:
     """Links ``u``, ``v`` that join all vectors found similar within a window of some pass.
 
@@ -78,9 +104,7 @@ def window_links(classes: DataFrame, threshold: float, window: int, passes: int)
     rows after them.  It returns the links that hold its groups together, not
     all of their pairs.
     """
-    rows = classes.select(
-        "node", F.size("vector").alias("dimension"), F.posexplode(_projection_keys(passes)("vector")).alias("turn", "key"))
-    placed = with_global_position(rows, [F.col(c) for c in ("dimension", "turn", "key", "node")], "position")
+    placed = _sorted_keys(classes, passes)
     length = 4 * window
     block, place = F.floor(F.col("position") / length), F.col("position") % length
     placed = placed.withColumn(
@@ -154,7 +178,7 @@ def similar_vectors(
     usable = F.coalesce(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False))
     classes = materialise(
         rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    passes = passes_needed(classes.count(), threshold, window, missed)
+    passes = passes_needed(bits_to_windows(classes, threshold, window), threshold, missed)
     components = connected_components(window_links(classes, threshold, window, passes))
     members = materialise(classes.join(components, "node"), "similar-vectors")
     counts = exact_link_counts(members, threshold)

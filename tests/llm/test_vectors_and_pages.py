@@ -75,3 +75,18 @@ def test_truncated_record_is_an_error():
     record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nContent-Length: 90\r\n\r\nshort"
     with pytest.raises(EOFError):
         list(warc.stream_records(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(record)))))
+
+
+def test_pairs_are_found_among_vectors_in_a_cone(spark):
+    # Invented vectors with a mean cosine of 0.75, each of the first 300 with a partner at 0.91.
+    random = np.random.default_rng(8)
+    rows = random.standard_normal((1500, 64))
+    rows[:, 0] = 0
+    rows *= 0.5 / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[:, 0] = 0.75**0.5
+    aside = random.standard_normal((300, 64))
+    aside -= (aside * rows[:300]).sum(axis=1, keepdims=True) * rows[:300]
+    partners = 0.91 * rows[:300] + (1 - 0.91**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(np.concatenate([rows, partners]).tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in embedding_dedup.similar_vectors(vectors, window=8).collect()}
+    assert sum(found[i] == found[1500 + i] for i in range(300)) >= 0.98 * 300
