@@ -60,7 +60,7 @@ def lookback_text(as_of: dt.datetime, lookback: dt.timedelta = LOOKBACK) -> str:
 
 def ntz(value: dt.datetime) -> Column:
     """A ``timestamp_ntz`` literal, independent of the session time zone."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -1,19 +1,17 @@
-"""The delivery table's state after each staging run, without replaying runs one by one.
+"""What each staging run changes, without replaying runs one by one.
 
 A run is a staging load minute (rows with no load time form the first run).
 State k is the stored table updated by the newest valid version of each
 order among runs up to k, where a record is valid at k only once its courier
 is known: stored, or staged validly in a run up to k.  Each order therefore
-changes only at a few runs ("events"); the per-run totals are a running sum
-of event deltas on top of the stored totals.  Work is proportional to the
-staged records plus one aggregate of the stored table.
+changes only at a few runs, and totals per run are running sums of these
+changes on top of the stored totals.  Work is proportional to the staged
+records plus one aggregate of the stored table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import tariff
@@ -21,77 +19,86 @@ from ledgerflow.functions.periods import to_minute
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import staging as S
 from ledgerflow.operators.loads import stored_rows_for
+from ledgerflow.operators.ordering import with_running_sums
 from ledgerflow.operators.versions import version_key
 from ledgerflow.schemas import DELIVERY_VALUE_COLUMNS
 
 # Sorts below every real load minute; stands for the run of rows with no load time.
-FIRST_RUN = dt.datetime(1, 1, 1)
+FIRST_RUN = "0001-01-01 00:00:00"
 
 
-def _run_key(ts: str) -> F.Column:
-    return F.coalesce(to_minute(F.col(ts)),
-                      F.lit(FIRST_RUN.isoformat(sep=" ")).cast("timestamp_ntz"))
+def first_run() -> Column:
+    return F.lit(FIRST_RUN).cast("timestamp_ntz")
 
 
-def fold_runs(stored: DataFrame, stored_couriers: DataFrame, staged_couriers: DataFrame,
-              staged_deliveries: DataFrame) -> DataFrame:
-    spark = stored.sparkSession
-    runs = [r[0] for r in staged_deliveries.select(_run_key("update_ts").alias("k")).distinct().orderBy("k").collect()]
-    runs_lit = F.array(*[F.lit(r.isoformat(sep=" ")).cast("timestamp_ntz") for r in runs])
+def run_of(update_ts: str = "update_ts") -> Column:
+    """The run that staged a row."""
+    return F.coalesce(to_minute(F.col(update_ts)), first_run())
 
-    couriers = Q.valid_dimension_records(S.flatten_couriers(staged_couriers)).groupBy(
-        F.col("_id").alias("courier_id")).agg(F.min(_run_key("update_ts")).alias("c_key"))
-    base_couriers = stored_couriers.select(F.col("_id").alias("courier_id"),
-                                           F.lit(FIRST_RUN.isoformat(sep=" ")).cast("timestamp_ntz").alias("c_key"))
-    courier_keys = base_couriers.unionByName(couriers).groupBy("courier_id").agg(F.min("c_key").alias("c_key"))
 
+def courier_runs(stored_couriers: DataFrame, staged_couriers: DataFrame) -> DataFrame:
+    """``courier_id`` and ``known``, the run from which on its deliveries are valid."""
+    staged = Q.valid_dimension_records(S.flatten_couriers(staged_couriers)).select(
+        F.col("_id").alias("courier_id"), run_of().alias("known"))
+    stored = stored_couriers.select(F.col("_id").alias("courier_id"), first_run().alias("known"))
+    return stored.unionByName(staged).groupBy("courier_id").agg(F.min("known").alias("known"))
+
+
+def staged_versions(staged_deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
+    """``order_id``, ``run``, ``v`` and ``values`` of every valid staged record with a courier of ``couriers``."""
     checked = Q.checked_deliveries(staged_deliveries, None)
-    valid = checked.filter(F.size("reasons") == 0).join(courier_keys, "courier_id", "inner")
-    eff = F.greatest(_run_key("update_ts"), F.col("c_key"))
-    first_run_at = F.element_at(F.filter(runs_lit, lambda r: r >= eff), 1)
-    recs = valid.select("order_id", *[c for c in DELIVERY_VALUE_COLUMNS if c != "order_id"],
-                        version_key().alias("v"), first_run_at.alias("run"))
-    recs = recs.filter(F.col("run").isNotNull())
-    best = recs.groupBy("order_id", "run").agg(F.max_by(F.struct(*DELIVERY_VALUE_COLUMNS, "v"), "v").alias("b"))
-    w = Window.partitionBy("order_id").orderBy("run")
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    best = best.withColumn("prev_max", F.max(F.col("b.v")).over(prior))
-    events = best.filter(F.col("prev_max").isNull() | (F.col("b.v") > F.col("prev_max"))).select(
-        "order_id", "run", *[F.col("b")[c].alias(c) for c in DELIVERY_VALUE_COLUMNS])
-    events = events.withColumn("seq", F.row_number().over(w))
-    prev_vals = [F.lag(c).over(w).alias("p_" + c) for c in DELIVERY_VALUE_COLUMNS]
-    events = events.select("*", *prev_vals)
-    old = stored_rows_for(stored, events, "order_id").select(
-        "order_id", *[F.col(c).alias("s_" + c) for c in DELIVERY_VALUE_COLUMNS], F.lit(True).alias("stored"))
-    e = events.join(old, "order_id", "left")
-    before = {c: F.when(F.col("seq") == 1, F.col("s_" + c)).otherwise(F.col("p_" + c)) for c in DELIVERY_VALUE_COLUMNS}
-    had_before = (F.col("seq") > 1) | F.col("stored").isNotNull()
-    differs = F.lit(False)
-    for c in DELIVERY_VALUE_COLUMNS:
-        differs = differs | ~F.col(c).eqNullSafe(before[c])
-    zero = F.lit(0).cast(tariff.MONEY_TYPE)
-    deltas = e.select(
-        "run",
-        F.when(~had_before, F.lit(1)).otherwise(F.lit(0)).alias("d_orders"),
-        (F.col("sum") - F.when(had_before, before["sum"]).otherwise(zero)).alias("d_sum"),
-        (F.col("tip_sum") - F.when(had_before, before["tip_sum"]).otherwise(zero)).alias("d_tips"),
-        F.when(~had_before | differs, F.lit(1)).otherwise(F.lit(0)).alias("changed"),
-    ).groupBy("run").agg(
-        F.sum("d_orders").alias("d_orders"), F.sum("d_sum").alias("d_sum"),
-        F.sum("d_tips").alias("d_tips"), F.sum("changed").alias("changed"))
-    base = stored.agg(F.count(F.lit(1)).alias("n"), F.sum("sum").alias("s"), F.sum("tip_sum").alias("t")).first()
-    run_rows = spark.createDataFrame([(r,) for r in runs], "run timestamp_ntz")
-    per_run = run_rows.join(F.broadcast(deltas), "run", "left")
-    running = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = F.lit(FIRST_RUN.isoformat(sep=" ")).cast("timestamp_ntz")
-    return per_run.select(
-        F.when(F.col("run") == first, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("run")).alias("run_minute"),
-        (F.lit(int(base["n"])) + F.sum(F.coalesce("d_orders", F.lit(0))).over(running)).cast("bigint").alias("orders"),
-        (F.lit(base["s"] or 0).cast(tariff.TOTAL_TYPE) + F.sum(F.coalesce("d_sum", zero)).over(running))
-        .cast(tariff.TOTAL_TYPE).alias("total_sum"),
-        (F.lit(base["t"] or 0).cast(tariff.TOTAL_TYPE) + F.sum(F.coalesce("d_tips", zero)).over(running))
-        .cast(tariff.TOTAL_TYPE).alias("tips_sum"),
-        F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed_orders"),
-    )
+    valid = checked.filter(F.size("reasons") == 0).join(couriers, "courier_id")
+    return valid.select("order_id", F.greatest(run_of(), "known").alias("run"), version_key().alias("v"),
+                        F.struct(*DELIVERY_VALUE_COLUMNS).alias("values"))
+
 
+def order_changes(stored: DataFrame, versions: DataFrame, after: Column | None = None) -> DataFrame:
+    """``order_id``, ``run``, ``values`` and ``before`` for each run that gives an order a newer version.
 
+    ``before`` is null for an order that the run adds.  With ``after``, changes
+    up to that run are taken as stored already and left out.
+    """
+    best = versions.groupBy("order_id", "run").agg(F.max_by("values", "v").alias("values"), F.max("v").alias("v"))
+    order = Window.partitionBy("order_id").orderBy("run")
+    newest = F.max("v").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    changes = best.withColumn("newest", newest).filter(F.col("newest").isNull() | (F.col("v") > F.col("newest")))
+    if after is not None:
+        changes = changes.filter(F.col("run") > after)
+    changes = changes.select("order_id", "run", "values", F.lag("values").over(order).alias("earlier"))
+    old = stored_rows_for(stored, changes, "order_id").select("order_id", F.struct(*DELIVERY_VALUE_COLUMNS).alias("old"))
+    return changes.join(old, "order_id", "left").select(
+        "order_id", "run", "values", F.coalesce("earlier", "old").alias("before"))
+
+
+def _next_runs(times: DataFrame, runs: DataFrame) -> DataFrame:
+    """``known`` and ``run``, the first of ``runs`` at or after it."""
+    both = runs.select(F.col("run").alias("at"), F.lit(1).alias("is_run")).unionByName(
+        times.select(F.col("known").alias("at"), F.lit(0).alias("is_run")).distinct())
+    # A time stands before a run of the same minute, so the runs before it are counted.
+    counted = with_running_sums(both, [F.col("at"), F.col("is_run")], {"passed": "is_run"})
+    numbered = counted.where("is_run = 1").select(F.col("at").alias("run"), (F.col("passed") - 1).alias("passed"))
+    return counted.where("is_run = 0").select(F.col("at").alias("known"), "passed").join(numbered, "passed").drop("passed")
+
+
+def fold_runs(stored: DataFrame, stored_couriers: DataFrame, staged_couriers: DataFrame,
+              staged_deliveries: DataFrame) -> DataFrame:
+    """Orders, order value and tips of the delivery table after each run of the delivery feed."""
+    runs = staged_deliveries.select(run_of().alias("run")).distinct()
+    couriers = courier_runs(stored_couriers, staged_couriers)
+    # A courier that arrives between two runs of this feed counts from the next one on.
+    couriers = couriers.join(_next_runs(couriers, runs), "known").select("courier_id", F.col("run").alias("known"))
+    changes = order_changes(stored, staged_versions(staged_deliveries, couriers))
+    added, zero = F.col("before").isNull(), F.lit(0).cast(tariff.MONEY_TYPE)
+    more = lambda column: F.sum(F.col(f"values.{column}") - F.coalesce(f"before.{column}", zero))
+    deltas = changes.groupBy("run").agg(
+        F.count_if(added).alias("orders"), more("sum").alias("sum"), more("tip_sum").alias("tips"),
+        F.count_if(added | (F.col("values") != F.col("before"))).alias("changed"))
+    per_run = runs.join(deltas, "run", "left")
+    running = with_running_sums(per_run, [F.col("run")], {"all_orders": "orders", "all_sum": "sum", "all_tips": "tips"})
+    orders, total_sum, tips_sum = stored.agg(F.count("*"), F.sum("sum"), F.sum("tip_sum")).first()
+    total = lambda before, more: (F.lit(before or 0).cast(tariff.TOTAL_TYPE) + F.col(more)).cast(tariff.TOTAL_TYPE)
+    return running.select(
+        F.when(F.col("run") > first_run(), F.col("run")).alias("run_minute"),
+        (F.lit(orders) + F.col("all_orders")).cast("bigint").alias("orders"),
+        total(total_sum, "all_sum").alias("total_sum"), total(tips_sum, "all_tips").alias("tips_sum"),
+        F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed_orders"))

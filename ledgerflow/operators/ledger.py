@@ -131,8 +131,13 @@ def compat_ledger_from_totals(cm: DataFrame) -> DataFrame:
     )
     # At most twelve month numbers exist, so this broadcast has a fixed bound.
     joined = with_courier.join(F.broadcast(month_totals), "settlement_month", "inner")
-    joined = _with_rating(joined, "courier_rate_sum", "courier_orders")
-    return joined.select(*_ledger_columns(
+    return compat_rows(joined)
+
+
+def compat_rows(courier_months: DataFrame) -> DataFrame:
+    """Compat-mode ledger rows from courier-months with the totals of their courier and month number."""
+    rated = _with_rating(courier_months, "courier_rate_sum", "courier_orders")
+    return rated.select(*_ledger_columns(
         F.col("courier_id"), F.col("courier_name"), F.col("settlement_year"), F.col("settlement_month"),
         F.col("month_orders_count"), F.col("month_total_sum"), F.col("rating"),
         F.col("courier_total_sum"), F.col("courier_tips_sum"),

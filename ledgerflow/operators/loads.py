@@ -78,6 +78,12 @@ def delivery_batch(staged: DataFrame, known_couriers: DataFrame | None) -> Batch
     return Batch(_materialise(winners), Q.delivery_quarantine(staged, checked))
 
 
+def merged_deliveries(stored: DataFrame, winners: DataFrame, last_id: int | None = None) -> DataFrame:
+    """``stored``, which has the version column, with newer versions and new orders under ids above ``last_id``."""
+    small = fits_broadcast(winners, BATCH_BROADCAST_ROWS)
+    return upsert(stored, winners, "order_id", DELIVERY_VALUE_COLUMNS, small, id_col="id", version_col=VERSION, id_floor=last_id)
+
+
 def publish_deliveries(wh: Warehouse, winners: DataFrame, rules: list[Rule] = (),
                        checks: dict[str, Callable[[DataFrame], int]] | None = None) -> DataFrame:
     """Upsert ``winners`` into ``dds_deliveries``, writing only the order months they touch.
@@ -110,8 +116,7 @@ def publish_deliveries(wh: Warehouse, winners: DataFrame, rules: list[Rule] = ()
         # Other rows were checked when they were first written, and new ids lie above all of theirs.
         unique_keys = []
         checks |= {"unique:order_id": repeated("order_id"), "unique:id": repeated("id")}
-    merged = upsert(stored, winners, "order_id", DELIVERY_VALUE_COLUMNS, small, id_col="id", version_col=VERSION, id_floor=last_id)
-    return wh.publish(table, merged, rules, unique_keys, checks, part=F.expr(ORDER_MONTH), carried=carried)
+    return wh.publish(table, merged_deliveries(stored, winners, last_id), rules, unique_keys, checks, part=F.expr(ORDER_MONTH), carried=carried)
 
 
 def stored_rows_for(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
