@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import ntz, parse_as_of, retention_cutoff
@@ -149,9 +150,12 @@ def _dimension_rules() -> list[Rule]:
     ]
 
 
-def run_load_dimension(wh: Warehouse, table: str, staging: str, on_error: str = "quarantine") -> DataFrame:
+def run_load_dimension(wh: Warehouse, table: str, staging: str, on_error: str = "quarantine",
+                       rows: Column | None = None) -> DataFrame:
+    """Load a staged dimension, or only those staged ``rows`` that meet a condition."""
     _check_mode(on_error)
-    batch = LD.dimension_batch(wh.read(staging))
+    staged = wh.read(staging)
+    batch = LD.dimension_batch(staged if rows is None else staged.where(rows))
     if on_error == "fail" and (counts := _reject_counts(batch.rejects)):
         raise PublishError(table, counts)
     wh.publish(f"quarantine_{table}", batch.rejects)
@@ -170,19 +174,39 @@ def known_couriers(wh: Warehouse) -> DataFrame:
     return wh.read("dds_couriers").select(F.col("_id").alias("courier_id"))
 
 
-def run_load_deliveries(wh: Warehouse, on_error: str = "quarantine", known: DataFrame | None = None) -> DataFrame:
-    """Load staged deliveries; couriers must already be loaded in this run, or be given as ``known``."""
+def run_load_deliveries(wh: Warehouse, on_error: str = "quarantine", rows: Column | None = None) -> DataFrame:
+    """Load staged deliveries, or only those staged ``rows`` that meet a condition; couriers must be loaded already."""
     _check_mode(on_error)
-    known = known_couriers(wh) if known is None else known
-    batch = LD.delivery_batch(wh.read("stg_deliveries"), known)
+    staged, known = wh.read("stg_deliveries"), known_couriers(wh)
+    batch = LD.delivery_batch(staged if rows is None else staged.where(rows), known)
     if on_error == "fail" and (counts := _reject_counts(batch.rejects)):
         raise PublishError("dds_deliveries", counts)
     wh.publish("quarantine_deliveries", batch.rejects)
+    return LD.publish_deliveries(wh, batch.winners, _delivery_rules(), _courier_check(known))
+
 
-    def orphans(df: DataFrame) -> int:
-        return df.join(maybe_broadcast(known, fits_broadcast(known)), "courier_id", "left_anti").count()
+def _courier_check(known: DataFrame) -> dict[str, Callable[[DataFrame], int]]:
+    """Counts deliveries whose courier is not ``known``."""
+    known = maybe_broadcast(known, fits_broadcast(known))
+    return {"unknown_courier": lambda deliveries: deliveries.join(known, "courier_id", "left_anti").count()}
 
-    return LD.publish_deliveries(wh, batch.winners, _delivery_rules(), {"unknown_courier": orphans})
+
+def run_validated_publish(wh: Warehouse) -> DataFrame:
+    """Load couriers and deliveries if nothing is rejected and both whole tables pass; else raise and publish nothing.
+
+    All checks run before anything is written.  The couriers are published
+    first, so a stop in between leaves no delivery without its courier.
+    """
+    couriers = LD.merged_dimension(wh.read_versioned("dds_couriers"), LD.dimension_batch(wh.read("stg_couriers")).winners)
+    known = couriers.select(F.col("_id").alias("courier_id"))
+    batch = LD.delivery_batch(wh.read("stg_deliveries"), known)
+    if counts := _reject_counts(batch.rejects):
+        raise PublishError("dds_deliveries", counts)
+    deliveries = LD.merged_deliveries(wh.read_versioned("dds_deliveries"), batch.winners)
+    wh.check("dds_couriers", couriers, _dimension_rules(), [["_id"]])
+    wh.check("dds_deliveries", deliveries, _delivery_rules(), [["order_id"], ["id"]], _courier_check(known))
+    wh.publish("dds_couriers", couriers)
+    return LD.publish_deliveries(wh, batch.winners)
 
 
 # -- ledger -----------------------------------------------------------------
@@ -281,13 +305,10 @@ def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish deliveries, then their couriers, only if nothing is rejected; otherwise keep all stored tables."""
+    """The delivery table after a load that publishes all or nothing; a failure is logged with its counts per rule."""
     wh = seeded_warehouse(spark, tables_dir, "publish")
-    couriers = LD.merged_dimension(wh.read_versioned("dds_couriers"), LD.dimension_batch(wh.read("stg_couriers")).winners)
     try:
-        published = run_load_deliveries(wh, "fail", couriers.select(F.col("_id").alias("courier_id")))
-        wh.publish("dds_couriers", couriers, rules=_dimension_rules(), unique_keys=[["_id"]])
-        return published
+        return run_validated_publish(wh)
     except PublishError as err:
         log.warning("delivery load rejected: %s", err.violations)
         return wh.read("dds_deliveries")

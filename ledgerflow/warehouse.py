@@ -169,11 +169,7 @@ class Warehouse:
             together = candidate.withColumn(PART, part).hint("rebalance", F.col(PART))
             together.write.mode("errorifexists").partitionBy(PART).parquet(path)
         written = self.spark.read.schema(candidate.schema).parquet(path)
-        violations = self._violations(written, rules, unique_keys)
-        for name, check in (checks or {}).items():
-            bad = int(check(written))
-            if bad:
-                violations[name] = bad
+        violations = self._violations(written, rules, unique_keys, checks)
         p, fs = self._fs(path)
         if violations:
             fs.delete(p, True)
@@ -188,8 +184,14 @@ class Warehouse:
         log.info("published %s version %d", table, n)
         return self.read(table)
 
+    def check(self, table: str, candidate: DataFrame, rules: list[Rule] = (), unique_keys: list[list[str]] | None = None,
+              checks: dict[str, Callable[[DataFrame], int]] | None = None) -> None:
+        """Raise :class:`PublishError` if ``candidate`` breaks a rule; nothing is written."""
+        if violations := self._violations(candidate, rules, unique_keys, checks):
+            raise PublishError(table, violations)
+
     @staticmethod
-    def _violations(df: DataFrame, rules, unique_keys) -> dict[str, int]:
+    def _violations(df: DataFrame, rules, unique_keys, checks=None) -> dict[str, int]:
         counts: dict[str, int] = {}
         if rules:
             row = df.agg(*[F.count_if(r.violation).alias(f"r{i}") for i, r in enumerate(rules)]).first()
@@ -197,6 +199,7 @@ class Warehouse:
         for keys in unique_keys or []:
             dup = df.groupBy(*keys).count().filter(F.col("count") > 1).count()
             counts[f"unique:{','.join(keys)}"] = int(dup)
+        counts.update({name: int(check(df)) for name, check in (checks or {}).items()})
         return {k: v for k, v in counts.items() if v}
 
     def append(self, table: str, rows: DataFrame, unique_keys: list[list[str]] | None = None) -> DataFrame:
@@ -212,3 +215,23 @@ class Warehouse:
 
         checks = {f"stored:{','.join(keys)}": stored_already(keys) for keys in unique_keys or []}
         return self.publish(table, rows, unique_keys=unique_keys, checks=checks, carried=folders)
+
+    def append_batch(self, table: str, rows: DataFrame, batch: str) -> DataFrame:
+        """Add the rows of one stream batch, in a folder of their own.
+
+        ``batch`` is ``<stream>-<number>``.  A batch that a stopped stream
+        repeats is there already and changes nothing.
+        """
+        folders = self.folders(table)
+        if not folders:
+            self.publish(table, rows.limit(0))
+            folders = self.folders(table)
+        if any(folder.endswith(f"/{PART}={batch}") for folder in folders):
+            return self.read(table)
+        if len(folders) >= MOST_FOLDERS:
+            # The last batch of each stream can still be repeated, so it keeps its folder.
+            last = {folder.rsplit("-", 1)[0].rsplit("=", 1)[1]: folder for folder in folders if f"/{PART}=" in folder}
+            old = [folder for folder in folders if folder not in last.values()]
+            self.publish(table, self._read_folders(table, old, TABLE_DDL.get(table)), carried=list(last.values()))
+            folders = self.folders(table)
+        return self.publish(table, rows, part=F.lit(batch), carried=folders)

@@ -1,10 +1,13 @@
 """Streams that stop between two publishes and start again, on made-up rows."""
 
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import DEFAULT_AS_OF
+from ledgerflow.operators.ledger import COMPAT, courier_ledger, courier_month_totals
+from ledgerflow import warehouse
 from ledgerflow.plans import warehouse_jobs
 from ledgerflow.schemas import API_PAGES_DDL
 from ledgerflow.session import scratch_location
@@ -69,7 +72,7 @@ def test_month_totals_survive_stops_while_an_order_moves(spark, sf0001, monkeypa
     checkpoint = scratch_location(spark, "totals-checkpoint")
     found = run_with_stops(wh, monkeypatch, run)
     assert wh.read("dds_deliveries").where(F.col("order_id") == order.order_id).first().order_ts == moved
-    expected = jobs._totals(wh.read("dds_deliveries"))
+    expected = courier_month_totals(wh.read("dds_deliveries")).select(*found.columns)
     assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
 
 
@@ -77,6 +80,65 @@ def _without_id(df):
     return sorted(tuple(r) for r in df.drop("id").collect())
 
 
+def _files(wh, table):
+    """Every data file of a table's newest version with the time it was written."""
+    paths = [Path(wh.root, table, folder) for folder in wh.folders(table)]
+    return {(str(file), file.stat().st_mtime_ns) for path in paths for file in path.rglob("*.parquet")}
+
+
+def test_batches_are_appended_once_and_leave_older_files_alone(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_FOLDERS", 4)
+    wh = Warehouse(spark, scratch_location(spark, "log"), seed_dir=sf0001)
+    before = set()
+    for number in range(3):
+        rows = spark.range(number * 10, number * 10 + 10)
+        wh.append_batch("log", rows, f"stream-{number}")
+        # A repeated batch is taken as it was written first.
+        wh.append_batch("log", rows.union(rows), f"stream-{number}")
+        files = _files(wh, "log")
+        assert before < files
+        before = files
+    for number in range(3, 9):
+        wh.append_batch("log", spark.range(number * 10, number * 10 + 10), f"stream-{number}")
+        wh.append_batch("log", spark.range(1000), f"stream-{number}")
+        assert len(wh.folders("log")) <= 5
+    assert sorted(row.id for row in wh.read("log").collect()) == list(range(90))
+
+
+def delivery(order, **changes):
+    record = {c: str(order[c]) for c in ("address", "courier_id", "delivery_id", "delivery_ts", "order_id", "order_ts", "rate", "sum", "tip_sum")}
+    return json.dumps({"objects": [record | changes]}, ensure_ascii=False)
+
+
+def test_deliveries_wait_for_their_courier_and_the_ledger_follows(spark, sf0001, monkeypatch):
+    """Made-up changes: an order goes to a courier who arrives later, another one changes its amount and is then sent in an older version."""
+    wh = Warehouse(spark, scratch_location(spark, "waiting"), seed_dir=sf0001)
+    first, second = wh.read("dds_deliveries").orderBy("id").limit(2).collect()
+    ddl, ts, checkpoint = "id long, update_ts timestamp_ntz, value string", DEFAULT_AS_OF, scratch_location(spark, "waiting-checkpoint")
+    batches = [
+        ([], [(1, ts, delivery(first, courier_id="new")), (2, ts, delivery(second, sum="77.5")), (3, ts, delivery(second, sum="-1"))]),
+        ([(1, ts, '{"objects": [{"_id": "new", "name": "Late Comer"}]}')], [(0, ts, delivery(second, sum="1"))])]
+    wh.publish("stg_deliveries", spark.createDataFrame([row for _, rows in batches for row in rows] + [(9, ts, None)], ddl))
+    wh.publish("stg_couriers", spark.createDataFrame(batches[1][0], ddl))
+    for couriers, deliveries in batches:
+        wh.land("stg_couriers", spark.createDataFrame(couriers, ddl))
+        wh.land("stg_deliveries", spark.createDataFrame(deliveries, ddl))
+        run = lambda: jobs.compat_ledger_stream(wh, wh.landing_path("stg_couriers"), wh.landing_path("stg_deliveries"), checkpoint)
+        ledger = run_with_stops(wh, monkeypatch, run) if couriers else run()
+        if not couriers:
+            parked = _files(wh, "parked_deliveries")
+    orders = {row.order_id: row for row in wh.read("dds_deliveries").collect()}
+    assert (orders[first.order_id].courier_id, str(orders[second.order_id]["sum"])) == ("new", "77.50")
+    assert parked <= _files(wh, "parked_deliveries")
+    assert [tuple(row) for row in wh.read("quarantine_deliveries").select("staging_id", "reason").collect()] == [(3, "negative_sum")]
+    # Only what no stream has loaded stays in staging.
+    assert [row.id for row in wh.read("stg_deliveries").collect()] == [9] and wh.read("stg_couriers").isEmpty()
+    # Stored tips stay as they are in this mode, so they are compared for new rows only.
+    fresh = courier_ledger(wh.read("dds_deliveries"), wh.read("dds_couriers"), COMPAT)
+    assert fresh.drop("courier_tips_sum").exceptAll(ledger.drop("id", "courier_tips_sum")).isEmpty()
+    assert ledger.where("courier_id = 'new' and courier_name = 'Late Comer'").count() == 1
+
+
 def test_stream_refresh_equals_batch_load(spark, sf001):
     streamed = stream_queries.stream_refresh(spark, sf001)
     batch = warehouse_jobs.load_deliveries(spark, sf001)
