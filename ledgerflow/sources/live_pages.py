@@ -9,13 +9,14 @@ the one before.  A source is done once a range meets its end.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from functools import reduce
-from urllib.parse import urlencode
+from urllib.parse import urlencode, urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,11 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.periods import LOOKBACK
 from ledgerflow.session import scratch_location
 
-# (endpoint, access key, request_from, offset) -> (HTTP status, body); may raise OSError.
-Fetch = Callable[[str, str, str, int], tuple[int, str]]
+# (endpoint, headers, query) -> (HTTP status, body); may raise OSError.
+Fetch = Callable[[str, dict[str, str], dict[str, str | int]], tuple[int, str]]
+# Offsets only mean something in a fixed order.
+ORDER = {"sort_field": "_id", "sort_direction": "asc"}
+PAGE_LIMIT = 50
 TRIES = 3
 TIMEOUT_SECONDS = 30
 PAUSE_SECONDS = 0.2
@@ -40,28 +44,41 @@ def request_from(started_at: Column, utc_offset_minutes: Column) -> Column:
     return F.substring((utc - F.lit(LOOKBACK)).cast("string"), 1, 19)
 
 
-def http_fetch(endpoint: str, key: str, request_from: str, offset: int) -> tuple[int, str]:
-    """One GET request; the access key goes in a header, never in the address."""
-    query = urlencode({"from": request_from, "offset": offset})
-    request = urllib.request.Request(f"{endpoint}{'&' if '?' in endpoint else '?'}{query}", headers={"X-API-KEY": key})
+class SameHostRedirects(urllib.request.HTTPRedirectHandler):
+    """Follows redirects inside a host only, as access keys go along."""
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        if urlsplit(newurl)[:2] != urlsplit(req.full_url)[:2]:
+            return None
+        return super().redirect_request(req, fp, code, msg, headers, newurl)
+
+
+def page_request(endpoint: str, headers: dict[str, str], query: dict[str, str | int]) -> urllib.request.Request:
+    """One GET request; access keys go in headers, never in the address."""
+    return urllib.request.Request(f"{endpoint}{'&' if '?' in endpoint else '?'}{urlencode(query)}", headers=headers)
+
+
+def http_fetch(endpoint: str, headers: dict[str, str], query: dict[str, str | int]) -> tuple[int, str]:
+    opener = urllib.request.build_opener(SameHostRedirects)
     try:
-        with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as answer:
+        with opener.open(page_request(endpoint, headers, query), timeout=TIMEOUT_SECONDS) as answer:
             return answer.status, answer.read().decode("utf-8")
     except urllib.error.HTTPError as error:
         return error.code, ""
 
 
-def fetch_page(fetch: Fetch, endpoint: str, key: str, request_from: str, offset: int) -> list | str:
-    """The records from ``offset`` on, or the error after a refusal or the last try."""
+def fetch_page(fetch: Fetch, endpoint: str, headers: dict[str, str], request_from: str, offset: int) -> list | str:
+    """The records from ``offset`` on in ``_id`` order, or the error after a refusal or the last try."""
+    query = {"from": request_from, **ORDER, "limit": PAGE_LIMIT, "offset": offset}
     for tried in range(TRIES):
         # Busy endpoints get a longer pause before each further try.
         time.sleep(PAUSE_SECONDS * tried)
         try:
-            status, body = fetch(endpoint, key, request_from, offset)
+            status, body = fetch(endpoint, headers, query)
             if status == 401:
                 return DENIED
             page = json.loads(body) if status == 200 else None
-        except (OSError, ValueError):
+        except (OSError, ValueError, http.client.HTTPException):
             continue
         if isinstance(page, list):
             return page
@@ -75,7 +92,7 @@ def _range_reader(fetch: Fetch) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
             for row in batch.itertuples():
                 offset, end = row.start, row.start + RANGE
                 while offset < end:
-                    page = fetch_page(fetch, row.endpoint, row.key, row.request_from, offset)
+                    page = fetch_page(fetch, row.endpoint, dict(row.headers), row.request_from, offset)
                     if not page or isinstance(page, str):
                         yield pd.DataFrame([(row.source_id, None, None, page or None, not page)], columns=columns)
                         break
@@ -89,8 +106,8 @@ def _range_reader(fetch: Fetch) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
 def scan_live(sources: DataFrame, fetch: Fetch = http_fetch, first_ranges: int = 4) -> DataFrame:
     """Every record of each source that can be read whole, and one row for each that cannot.
 
-    ``sources`` has ``source_id`` (unique), ``endpoint``, ``key`` and
-    ``request_from``.  A refusal (401) is final and gives the error
+    ``sources`` has ``source_id`` (unique), ``endpoint``, ``request_from`` and
+    ``headers``, a map that every request sends.  A refusal (401) is final and gives the error
     ``denied``; anything else but a JSON array is tried three times in all,
     then gives ``failed``.  Such a source has no record rows.  Access keys
     reach the tasks that send them and are in no output.
@@ -110,8 +127,15 @@ def scan_live(sources: DataFrame, fetch: Fetch = http_fetch, first_ranges: int =
             break
         start, ranges = start + ranges * RANGE, ranges * 2
     found = reduce(DataFrame.unionByName, waves)
-    # A refusal counts before a failure, whichever range met it.
-    errors = found.where("error is not null").groupBy("source_id").agg(F.min("error").alias("error"))
-    records = found.where("record_offset is not null").drop("error", "ended").join(errors, "source_id", "left_anti")
-    rows = records.withColumn("error", F.lit(None).cast("string")).unionByName(errors, allowMissingColumns=True)
+    rows = whole_sources(found.drop("ended"))
     return sources.select("source_id", "endpoint", "request_from").join(rows, "source_id")
+
+
+def whole_sources(found: DataFrame) -> DataFrame:
+    """``source_id``, ``record_offset``, ``record`` and ``error``, without the records of sources that met an error.
+
+    Such a source has one row; a refusal counts before a failure, whichever range met it.
+    """
+    errors = found.where("error is not null").groupBy("source_id").agg(F.min("error").alias("error"))
+    records = found.where("record_offset is not null").join(errors.select("source_id"), "source_id", "left_anti")
+    return records.unionByName(errors, allowMissingColumns=True)

@@ -1,17 +1,25 @@
 """Live paged sources, answered in the same process by a made-up endpoint."""
 
+import http.client
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.live_pages import DENIED, FAILED, RANGE, fetch_page, request_from, scan_live
+from ledgerflow.sources.live_pages import (
+    DENIED, FAILED, RANGE, SameHostRedirects, fetch_page, page_request, request_from, scan_live, whole_sources,
+)
+from ledgerflow.sources.paged_format import FORMAT, PagedApi, sources_option
+from ledgerflow.streaming.common import run_until_caught_up
 
 SIZES = {"long": 9 * RANGE + 7, "edge": 4 * RANGE, "short": 3, "empty": 0, "locked": 10, "broken": 2 * RANGE}
 
 
-def answer(endpoint, key, request_from, offset):
+def answer(endpoint, headers, query):
     """Pages of uneven length; ``broken`` never answers past its first range."""
-    if key != "right":
+    offset = query["offset"]
+    if headers != {"X-Key": "right", "X-User": "me"}:
         return 401, ""
     if endpoint == "broken" and offset >= RANGE:
         raise TimeoutError
@@ -19,10 +27,18 @@ def answer(endpoint, key, request_from, offset):
     return 200, json.dumps([{"n": n, "name": "Анна"} for n in range(offset, min(offset + length, SIZES[endpoint]))])
 
 
+def made_up_sources(spark, names=tuple(SIZES)):
+    rows = [(i, name, {"X-Key": "wrong" if name == "locked" else "right", "X-User": "me"}, "2024-06-24 00:00:00")
+            for i, name in enumerate(SIZES) if name in names]
+    return spark.createDataFrame(rows, "source_id bigint, endpoint string, headers map<string,string>, request_from string")
+
+
+class MadeUpApi(PagedApi):
+    fetch = staticmethod(answer)
+
+
 def test_every_record_once_and_errors_without_records(spark):
-    rows = [(i, name, "wrong" if name == "locked" else "right", "2024-06-24 00:00:00") for i, name in enumerate(SIZES)]
-    sources = spark.createDataFrame(rows, "source_id bigint, endpoint string, key string, request_from string")
-    found = scan_live(sources, answer)
+    found = scan_live(made_up_sources(spark), answer)
     assert found.columns == ["source_id", "endpoint", "request_from", "record_offset", "record", "error"]
     got = {}
     for r in found.collect():
@@ -39,11 +55,69 @@ def test_tries_are_bounded_and_refusals_final():
         calls.append(request)
         return [(500, ""), (200, '{"not": "a list"}'), (200, "[1]")][len(calls) - 1]
 
-    assert fetch_page(flaky, "e", "k", "f", 0) == [1] and len(calls) == 3
+    assert fetch_page(flaky, "e", {}, "f", 0) == [1] and len(calls) == 3
     calls.clear()
-    assert fetch_page(lambda *r: calls.append(r) or (503, ""), "e", "k", "f", 0) == FAILED and len(calls) == 3
+    assert fetch_page(lambda *r: calls.append(r) or (503, ""), "e", {}, "f", 0) == FAILED and len(calls) == 3
     calls.clear()
-    assert fetch_page(lambda *r: calls.append(r) or (401, ""), "e", "k", "f", 0) == DENIED and len(calls) == 1
+    assert fetch_page(lambda *r: calls.append(r) or (401, ""), "e", {}, "f", 0) == DENIED and len(calls) == 1
+
+
+def test_answers_cut_short_count_as_failed_tries():
+    def cut_short(*request):
+        raise http.client.IncompleteRead(b"[")
+
+    assert fetch_page(cut_short, "e", {}, "f", 0) == FAILED
+
+
+def test_requests_are_ordered_and_keep_keys_out_of_addresses_and_other_hosts():
+    seen = []
+    fetch_page(lambda *request: seen.append(page_request(*request)) or (200, "[]"), "https://a.test/x", {"X-Key": "secret"}, "2024-06-24", 50)
+    assert seen[0].full_url == "https://a.test/x?from=2024-06-24&sort_field=_id&sort_direction=asc&limit=50&offset=50"
+    assert seen[0].get_header("X-key") == "secret"
+    moved = lambda url: SameHostRedirects().redirect_request(seen[0], None, 302, "Found", {}, url)
+    assert moved("https://b.test/x") is None and moved("http://a.test/x") is None
+    assert moved("https://a.test/y").full_url == "https://a.test/y"
+
+
+def test_data_source_reads_what_a_scan_reads(spark):
+    spark.dataSource.register(MadeUpApi)
+    sources = made_up_sources(spark)
+    found = whole_sources(spark.read.format(FORMAT).option("secretSources", sources_option(sources)).load())
+    scanned = scan_live(sources, answer).select(*found.columns)
+    assert found.exceptAll(scanned).isEmpty() and scanned.exceptAll(found).isEmpty()
+    assert "right" not in spark.read.format(FORMAT).option("secretSources", sources_option(sources)).load()._jdf.queryExecution().toString()
+
+
+def test_stream_goes_on_from_the_offsets_it_has_reached(spark, tmp_path):
+    """The source ``growing`` has more records at the second start, and ``silent`` answers only then."""
+    size = tmp_path / "size"
+
+    def grow(endpoint, headers, query):
+        count = int(size.read_text())
+        if endpoint == "short" and count == 70:
+            raise TimeoutError
+        return answer(endpoint, headers, query) if endpoint != "long" else (
+            200, json.dumps([{"n": n} for n in range(query["offset"], min(query["offset"] + 50, count))]))
+
+    spark.dataSource.register(type("GrowingApi", (PagedApi,), {"fetch": staticmethod(grow)}))
+    seen = []
+
+    def follow(names):
+        sources = sources_option(made_up_sources(spark, names))
+        stream = spark.readStream.format(FORMAT).option("secretSources", sources).load()
+        run_until_caught_up(stream, lambda rows, batch: seen.extend((r.source_id, r.record_offset, r.error) for r in rows.collect()),
+                            str(tmp_path / "checkpoint"))
+
+    names, ids = ("long", "short", "locked"), {name: i for i, name in enumerate(SIZES)}
+    size.write_text("70")
+    with pytest.raises(StreamingQueryException):
+        follow(names)
+    assert not seen
+    for count in (1010, 2500, 2500):
+        size.write_text(str(count))
+        follow(names)
+    expected = [(ids["long"], n, None) for n in range(2500)] + [(ids["short"], n, None) for n in range(3)] + [(ids["locked"], None, DENIED)]
+    assert sorted(seen, key=str) == sorted(expected, key=str)
 
 
 def test_request_from_is_utc_text(spark):
