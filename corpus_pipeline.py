@@ -26,19 +26,23 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates.
 
-    Rows that repeat both an id and its text are left once; rows without an
-    id stay, since no other row can be told to replace them.
+    Rows are told apart by id and text together, so different texts under one
+    id, or under none, are judged each on its own.
     """
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    # Should two rows ever share a hash, both stay.
+    kept = near_duplicates(keyed, id_col="_row").select(F.col("component_id").alias("_row")).distinct()
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark question."""
-    leaks = leaked_questions(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark question; other texts under the same id stay."""
+    row = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.xxhash64("text").cast("string"))
+    keyed = docs.withColumn("_row", row)
+    leaks = leaked_questions(keyed, read_table(spark, tables_dir, "benchmark"), id_col="_row").select(F.col("doc_id").alias("_row"))
+    return keyed.join(leaks.distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_identities(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
