@@ -8,9 +8,10 @@ the order of that bound, rarest first words first, until a language's last
 wanted score lies above the bound of all branches that are left.
 
 Phrases grow from *windows*: every place where a frequent pair of words starts,
-with the words after it for as long as all pairs are frequent.  Two passes over
-the texts find words and pairs, a third writes the windows.  Tasks know frequent
-pairs from a bitmap of fixed size; its collisions only keep a few windows more.
+with the words after it for as long as all runs of three words are frequent.  A
+pass over the texts each finds frequent words, pairs and runs of three, and a last
+one writes the windows.  Tasks know what is frequent from bitmaps of fixed size;
+their collisions only make a few windows longer.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ MOST_WORDS = 5
 KEEP = 2000
 # First words of one ring have counts within this factor of each other and are grown together.
 RING = 8.0
-# Bits of the hash that place a word or pair in a bitmap: 16 MB at any size of the input.
+# Bits of the hash that place a run of words in a bitmap: 16 MB at any size of the input.
 BITS = 27
 BUCKET = 32_768
 BLOCK = 4 << 20
@@ -56,16 +57,19 @@ class Words:
         self.codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         self.pieces = np.cumsum(data == _BREAK)[at]
 
-    def hashes(self, lang: str) -> np.ndarray:
-        """Spark's ``xxhash64(lang, word)`` of each distinct word."""
-        seed = xxhash.xxh64_intdigest(lang, 42)
-        return np.array([xxhash.xxh64_intdigest(word, seed) for word in self.distinct.to_pylist()], np.uint64)
+    def runs(self, lang: str, size: int) -> np.ndarray:
+        """The bitmap place of each run of ``size`` words by its start; -1 where a piece ends inside.
 
-    def pairs(self, lang: str) -> np.ndarray:
-        """The bitmap place of each word with the next one; -1 where a piece ends between them."""
-        hashed = self.hashes(lang)[self.codes]
-        places = ((hashed[:-1] * np.uint64(3) + hashed[1:]) >> np.uint64(64 - BITS)).astype(np.int64)
-        return np.where(self.pieces[:-1] == self.pieces[1:], places, -1)
+        That of one word is the start of Spark's ``xxhash64(lang, word)``.
+        """
+        seed = xxhash.xxh64_intdigest(lang, 42)
+        hashed = np.array([xxhash.xxh64_intdigest(word, seed) for word in self.distinct.to_pylist()], np.uint64)[self.codes]
+        starts = max(0, len(hashed) - size + 1)
+        run = hashed[:starts]
+        for step in range(1, size):
+            run = run * np.uint64(3) + hashed[step : step + starts]
+        whole = self.pieces[:starts] == self.pieces[size - 1 : size - 1 + starts]
+        return np.append(np.where(whole, (run >> np.uint64(64 - BITS)).astype(np.int64), -1), np.full(len(hashed) - starts, -1))
 
 
 def blocks(texts: list[bytes | None], size: int = BLOCK) -> Iterator[bytes]:
@@ -117,38 +121,44 @@ def _holds(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (places >= 0) & ((bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1).astype(bool)
 
 
-def frequent_pairs(docs: DataFrame, words: DataFrame, least: int) -> np.ndarray:
-    """The bitmap of pairs that occur ``least`` times or more, and of few others."""
-    known = _bitmap(words.select(F.shiftrightunsigned(F.xxhash64("lang", "word"), 64 - BITS).alias("place")))
+def frequent_runs(docs: DataFrame, size: int, shorter: np.ndarray, least: int) -> np.ndarray:
+    """The bitmap of runs of ``size`` words that occur ``least`` times or more, and of few others.
+
+    Only runs whose two parts of one word less are in the bitmap ``shorter`` are counted.
+    """
 
     def rows(lang: str, words: Words) -> dict:
-        frequent = _holds(known, (words.hashes(lang) >> np.uint64(64 - BITS)).astype(np.int64))[words.codes]
-        places = words.pairs(lang)
-        places, n = np.unique(places[(places >= 0) & frequent[:-1] & frequent[1:]], return_counts=True)
+        parts, places = _holds(shorter, words.runs(lang, size - 1)), words.runs(lang, size)
+        places, n = np.unique(places[(places >= 0) & parts & np.append(parts[1:], False)], return_counts=True)
         return {"place": pa.array(places), "n": pa.array(n)}
 
     counted = _each_block(docs, rows, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
     return _bitmap(counted.where(F.col("n") >= least))
 
 
-def windows(docs: DataFrame, pairs: np.ndarray, most_words: int) -> DataFrame:
+def _one_word(neighbour: str) -> Column:
+    """Whether the same word is next to all occurrences: a longer phrase is then as frequent."""
+    return (F.count(neighbour) == F.count("*")) & (F.min(neighbour) == F.max(neighbour))
+
+
+def windows(docs: DataFrame, pairs: np.ndarray, threes: np.ndarray, most_words: int) -> DataFrame:
     """``lang``, ``window``, ``size`` in words, ``before`` and ``n`` for every start of a frequent pair.
 
-    A window goes on for up to ``most_words`` while its pairs are frequent.
-    ``before`` is the word in front of it, if that is the same at all ``n``
-    places, else null.  A window can have several rows.
+    A window goes on for up to ``most_words`` while its runs of three words are
+    frequent.  ``before`` is the word in front of it, if that is the same at all
+    ``n`` places, else null.
     """
 
     def rows(lang: str, words: Words) -> dict:
-        goes_on = np.append(_holds(pairs, words.pairs(lang)), False)
-        at = np.flatnonzero(goes_on)
-        width = len(words.distinct) + 1
-        size, open_, key = np.ones(len(at), np.int64), np.ones(len(at), bool), words.codes[at] + 1
-        for step in range(1, most_words):
-            open_ &= goes_on[np.minimum(at + step - 1, len(goes_on) - 1)]
-            size += open_
-            following = words.codes[np.minimum(at + step, len(words.codes) - 1)] + 1
-            key = np.unique(key * width + np.where(open_, following, 0), return_inverse=True)[1]
+        at = np.flatnonzero(_holds(pairs, words.runs(lang, 2)))
+        goes_on = _holds(threes, words.runs(lang, 3))
+        width, last = len(words.distinct) + 1, len(words.codes) - 1
+        size, growing, key = np.full(len(at), 2), np.ones(len(at), bool), words.codes[at] * width + words.codes[at + 1]
+        for step in range(2, most_words):
+            growing &= goes_on[np.minimum(at + step - 2, last)]
+            size += growing
+            following = np.where(growing, words.codes[np.minimum(at + step, last)] + 1, 0)
+            key = np.unique(key, return_inverse=True)[1] * width + following
         _, first, group, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
         within = (at > 0) & (words.pieces[at] == words.pieces[at - 1])
         before = np.where(within, words.codes[at - 1], -1)
@@ -161,7 +171,9 @@ def windows(docs: DataFrame, pairs: np.ndarray, most_words: int) -> DataFrame:
             "window": pc.binary_join(lists, " "), "size": pa.array(size, pa.int32()),
             "before": words.distinct.take(pa.array(before, mask=~same | (before < 0))), "n": pa.array(n)}
 
-    return _each_block(docs, rows, "window string, size int, before string, n bigint")
+    found = _each_block(docs, rows, "window string, size int, before string, n bigint")
+    return found.groupBy("lang", "window", "size").agg(
+        F.when(_one_word("before"), F.min("before")).alias("before"), F.sum("n").alias("n"))
 
 
 def _first(phrase: str | Column, words: int | Column) -> Column:
@@ -178,11 +190,6 @@ def _beginnings(found: DataFrame) -> DataFrame:
         F.when(F.col("words") < F.col("size"), after).alias("after"), "n")
 
 
-def _one_word(neighbour: str) -> Column:
-    """Whether the same word is next to all occurrences: a longer phrase is then as frequent."""
-    return (F.count(neighbour) == F.count("*")) & (F.min(neighbour) == F.max(neighbour))
-
-
 def _score_phrases(grown: DataFrame, found: DataFrame, words: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``l``, ``r``, ``n`` and ``score`` at the lowest-scoring cut of each phrase."""
     cuts = grown.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).select(
@@ -226,11 +233,12 @@ def strongest_phrases(docs: DataFrame, least: int = LEAST, most_words: int = MOS
     every = materialise(count_words(docs), "words")
     totals = materialise(every.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
     words = every.where(F.col("n") >= least).withColumn("ring", F.floor(F.log(F.col("n") / least) / np.log(RING)).cast("int"))
-    pairs = frequent_pairs(docs, words, least)
+    known = _bitmap(words.select(F.shiftrightunsigned(F.xxhash64("lang", "word"), 64 - BITS).alias("place")))
+    pairs = frequent_runs(docs, 2, known, least)
+    threes = frequent_runs(docs, 3, pairs, least)
     heads = words.select("lang", F.col("word").alias("head"), "ring")
     found = materialise(
-        windows(docs, pairs, most_words).groupBy("lang", "window", "size", "before").agg(F.sum("n").alias("n"))
-        .withColumn("head", _first("window", 1)).join(heads, ["lang", "head"]).drop("head"), "windows")
+        windows(docs, pairs, threes, most_words).withColumn("head", _first("window", 1)).join(heads, ["lang", "head"]).drop("head"), "windows")
 
     # What the phrases of a branch can score at most; one row for each language and ring.
     bounds = materialise(
