@@ -52,6 +52,16 @@ def courier_month_totals(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def order_measures(state: str, sign: int = 1) -> list[Column]:
+    """What the delivery in the struct ``state`` adds to :func:`courier_month_totals`, or with -1 takes out."""
+    of = lambda field: F.col(f"{state}.{field}")
+    return [
+        of("courier_id").alias("courier_id"), settlement_year(of("order_ts")).alias("settlement_year"),
+        settlement_month(of("order_ts")).alias("settlement_month"), F.lit(sign).cast("bigint").alias("orders_count"),
+        (of("sum") * sign).alias("orders_total_sum"), (of("tip_sum") * sign).alias("tips_sum"),
+        (of("rate").cast("bigint") * sign).alias("rate_sum")]
+
+
 def known_courier_months(
     deliveries: DataFrame, couriers: DataFrame, broadcast_rows: int = DIMENSION_BROADCAST_ROWS
 ) -> DataFrame:

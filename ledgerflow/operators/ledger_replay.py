@@ -17,7 +17,7 @@ from ledgerflow.functions import tariff
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import staging as S
 from ledgerflow.operators.folding import courier_runs, order_changes, run_of, staged_versions
-from ledgerflow.operators.ledger import compat_rows, courier_month_totals
+from ledgerflow.operators.ledger import compat_rows, courier_month_totals, order_measures
 from ledgerflow.operators.versions import version_key
 from ledgerflow.schemas import LEDGER_KEY
 from ledgerflow.session import checkpoint_root
@@ -27,16 +27,6 @@ SUMS = ("orders_count", "orders_total_sum", "tips_sum", "rate_sum")
 LATEST = "9999-12-31 00:00:00"
 
 
-def _signed(changes: DataFrame, state: str, sign: int) -> DataFrame:
-    """What an order's ``values`` add to its courier-month, or its state ``before`` took up there."""
-    of = lambda field: F.col(f"{state}.{field}")
-    return changes.where(F.col(state).isNotNull()).select(
-        of("courier_id").alias("courier_id"), F.year(of("order_ts")).alias("settlement_year"),
-        F.month(of("order_ts")).alias("settlement_month"), "run", F.lit(sign).cast("bigint").alias("orders_count"),
-        (of("sum") * sign).alias("orders_total_sum"), (of("tip_sum") * sign).alias("tips_sum"),
-        (of("rate").cast("bigint") * sign).alias("rate_sum"))
-
-
 def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(
         F.sum(c).cast(tariff.TOTAL_TYPE if c in ("orders_total_sum", "tips_sum") else "bigint").alias(c) for c in SUMS))
@@ -80,7 +70,8 @@ def replayed_ledger(deliveries: DataFrame, couriers: DataFrame, staged_couriers:
     # The stored orders take part from the first run on, or from when their courier is known.
     base = courier_month_totals(deliveries).withColumn("run", start)
     moved = order_changes(deliveries, staged_versions(staged_deliveries, known), after)
-    changes = base.unionByName(_signed(moved, "values", 1)).unionByName(_signed(moved, "before", -1))
+    gone = moved.where("before is not null").select("run", *order_measures("before", -1))
+    changes = base.unionByName(moved.select("run", *order_measures("values"))).unionByName(gone)
     changes = _summed(changes.join(known, "courier_id").withColumn("run", F.greatest("run", "known")), [*LEDGER_KEY, "run"])
     checkpoint_root(deliveries.sparkSession)
     changes = changes.checkpoint()
