@@ -28,11 +28,12 @@ from ledgerflow.schemas import DELIVERIES_DDL, LEDGER_KEY, TABLE_DDL, WAREHOUSE_
 from ledgerflow.session import scratch_location
 from ledgerflow.sources import api_pages as P
 from ledgerflow.sources.tables import read_table
-from ledgerflow.warehouse import PublishError, Rule, Warehouse, not_null_rules
+from ledgerflow.warehouse import PART, PublishError, Rule, Warehouse, not_null_rules
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "fail", "quarantine"
+LOAD_DATE = "coalesce(date_format(update_ts, 'yyyyMMdd'), 'undated')"
 STAGING = ("stg_couriers", "stg_restaurants", "stg_deliveries")
 ENDPOINT_TABLES = {"couriers": "stg_couriers", "restaurants": "stg_restaurants", "deliveries": "stg_deliveries"}
 
@@ -63,17 +64,24 @@ def run_bootstrap(wh: Warehouse) -> DataFrame:
 
 
 def run_staging_retention(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
-    """Publish each staging table without rows loaded at or before yesterday's midnight."""
-    cutoff = ntz(retention_cutoff(as_of))
-    parts = []
+    """Publish each staging table without rows loaded at or before yesterday's midnight.
+
+    Tables stored by load date keep the files of later dates; only those of
+    that day are read and written anew.  Other tables are stored so from now on.
+    """
+    cutoff = retention_cutoff(as_of)
+    last, parts = f"{PART}={cutoff:%Y%m%d}", []
     for table in STAGING:
-        kept = wh.read(table).filter(F.col("update_ts").isNull() | (F.col("update_ts") > cutoff))
-        published = wh.publish(table, kept, unique_keys=[["id"]])
+        folders = [(folder, folder.split("/")[-1]) for folder in wh.folders(table)]
+        rows, later, keys = wh.read(table), [], [["id"]]
+        if folders and all(name.startswith(f"{PART}=") for _, name in folders):
+            # Rows without a load time lie under a name that sorts after all dates.
+            later, keys = [folder for folder, name in folders if name > last], None
+            rows = wh.read_folders(table, [folder for folder, name in folders if name == last])
+        kept = rows.filter(F.col("update_ts").isNull() | (F.col("update_ts") > ntz(cutoff)))
+        published = wh.publish(table, kept, unique_keys=keys, part=F.expr(LOAD_DATE), carried=later)
         parts.append(published.select(F.lit(table[4:]).alias("source"), "id", "update_ts", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def pack_records(records: DataFrame, as_of: dt.datetime, chunk: int = 1000) -> DataFrame:
@@ -120,7 +128,7 @@ def finish_appending(wh: Warehouse) -> None:
         if not mine.isEmpty():
             rows = mine.select("id", "update_ts", "value")
             wh.land(table, rows)
-            wh.append(table, rows, unique_keys=[["id"]])
+            wh.append(table, rows, unique_keys=[["id"]], part=F.expr(LOAD_DATE))
     book = pending.select("endpoint", "extract_id", "seq", "id", "chunk", "path")
     if wh.exists("staged_envelopes"):
         wh.append("staged_envelopes", book.join(wh.read("staged_envelopes"), ["endpoint", "id"], "left_anti"))

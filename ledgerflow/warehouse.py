@@ -113,6 +113,10 @@ class Warehouse:
         reader = self.spark.read.schema(ddl) if ddl else self.spark.read
         return reader.parquet(*[f"{self.root}/{table}/{folder}" for folder in folders])
 
+    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        """The rows of some of the table's :meth:`folders`."""
+        return self._read_folders(table, folders, TABLE_DDL.get(table))
+
     def has_seed(self, table: str) -> bool:
         return self.seed_dir is not None and self._exists(table_path(self.seed_dir, table))
 
@@ -177,6 +181,8 @@ class Warehouse:
         if part is not None or carried:
             own = [p.getName()] if part is None else [
                 f"{p.getName()}/{st.getPath().getName()}" for st in fs.listStatus(p) if st.isDirectory()]
+            # A table without rows still has a folder, or it would count as unpublished.
+            own = own if own or carried else [p.getName()]
             out = fs.create(self._fs(f"{path}/{PARTS}")[0], False)
             out.write(bytearray("\n".join([*carried, *own]), "utf-8"))
             out.close()
@@ -202,19 +208,19 @@ class Warehouse:
         counts.update({name: int(check(df)) for name, check in (checks or {}).items()})
         return {k: v for k, v in counts.items() if v}
 
-    def append(self, table: str, rows: DataFrame, unique_keys: list[list[str]] | None = None) -> DataFrame:
-        """Publish the current rows plus ``rows``, which alone are written and checked."""
+    def append(self, table: str, rows: DataFrame, unique_keys: list[list[str]] | None = None, part: Column | None = None) -> DataFrame:
+        """Publish the current rows plus ``rows``, which alone are written and checked, in a folder for each ``part``."""
         current = self.read(table)
         rows = rows.select(*current.columns)
         folders = self.folders(table)
         if not 0 < len(folders) < MOST_FOLDERS:
-            return self.publish(table, current.unionByName(rows), unique_keys=unique_keys)
+            return self.publish(table, current.unionByName(rows), unique_keys=unique_keys, part=part)
 
         def stored_already(keys: list[str]) -> Callable[[DataFrame], int]:
             return lambda new: current.join(maybe_broadcast(new.select(*keys), fits_broadcast(new)), keys, "left_semi").count()
 
         checks = {f"stored:{','.join(keys)}": stored_already(keys) for keys in unique_keys or []}
-        return self.publish(table, rows, unique_keys=unique_keys, checks=checks, carried=folders)
+        return self.publish(table, rows, unique_keys=unique_keys, checks=checks, part=part, carried=folders)
 
     def append_batch(self, table: str, rows: DataFrame, batch: str) -> DataFrame:
         """Add the rows of one stream batch, in a folder of their own.
@@ -232,6 +238,6 @@ class Warehouse:
             # The last batch of each stream can still be repeated, so it keeps its folder.
             last = {folder.rsplit("-", 1)[0].rsplit("=", 1)[1]: folder for folder in folders if f"/{PART}=" in folder}
             old = [folder for folder in folders if folder not in last.values()]
-            self.publish(table, self._read_folders(table, old, TABLE_DDL.get(table)), carried=list(last.values()))
+            self.publish(table, self.read_folders(table, old), carried=list(last.values()))
             folders = self.folders(table)
         return self.publish(table, rows, part=F.lit(batch), carried=folders)
