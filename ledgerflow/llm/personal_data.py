@@ -13,7 +13,7 @@ contexts move between tasks.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,9 @@ LEAST_DIGITS = 6
 LEAST_INSTANCES = 5
 LEAST_SCORE = 0.8
 ROUNDS = 3
-_SPAN = "array<struct<start:int,end:int,found:string,before:string>>"
+_SPAN = "struct<start:int,end:int,found:string,before:string>"
+# Array items that are put together at a time, and characters of a text's parts.
+GROUP, PART = 256, 4096
 
 
 def _digits(found: Column) -> Column:
@@ -69,30 +71,58 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def running(items: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """The structs of type ``kind`` that ``step`` makes of each item and the ``end`` of the struct before it.
+
+    Arrays are copied when they grow, so they grow in groups: the work stays
+    near to proportional even with very many items.
+    """
+    last_end = lambda found: F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0))
+    none = lambda of: F.array().cast(of)
+
+    def fold(items: Column) -> Column:
+        def add_group(done: Column, start: Column) -> Column:
+            before = last_end(F.coalesce(F.try_element_at(done, F.lit(-1)), none(f"array<{kind}>")))
+            add = lambda found, item: F.concat(found, F.array(step(F.greatest(before, last_end(found)), item)))
+            return F.concat(done, F.array(F.aggregate(F.slice(items, start, GROUP), none(f"array<{kind}>"), add)))
+
+        starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(GROUP))).otherwise(none("array<int>"))
+        return F.flatten(F.aggregate(starts, none(f"array<array<{kind}>>"), add_group))
+
+    # As the variable of a function, the items are made once and not for each group.
+    return F.transform(F.array(items), fold)[0]
+
+
+def _steps(text: Column, pattern: str) -> Column:
+    """The text cut at each match: the ``gap`` before it and what was ``found``, null after the last one."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost matches with their code points and the text just before them.
 
     The pieces between matches give the positions, as they come from the same
     scan of the text.
     """
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    def place(at: Column, step: Column) -> Column:
+        start = at + F.length(step["gap"])
+        return F.struct(start.alias("start"), (start + F.length(step["found"])).alias("end"), step["found"].alias("found"),
+                        F.right(step["gap"], F.lit(80)).alias("before"))
+
+    return F.filter(running(_steps(text, pattern), _SPAN, place), lambda span: span["found"].isNotNull())
 
-    def place(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.length(step["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), step["found"].alias("found"), F.right(step["gap"], F.lit(80)).alias("before"))
-        return F.struct(F.coalesce(end, start).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.filter(F.aggregate(steps, begin, place)["spans"], lambda span: span["found"].isNotNull())
+def _may_hold(kind: str, text: Column) -> Column:
+    """Whether the text has a kind's mark; others are not scanned for it."""
+    marks = {"email": text.contains("@"), "phone": text.contains("+"), "ip": text.rlike("[0-9]"), "card": text.rlike("[0-9]{2}|[0-9][ -][0-9]")}
+    return marks[kind]
 
 
 def find_spans(text: Column) -> dict[str, Column]:
-    """The valid matches of each kind in a text; texts without a kind's mark are not scanned for it."""
-    none = F.array().cast(_SPAN)
-    marks = {"email": text.contains("@"), "phone": text.contains("+"), "ip": text.rlike("[0-9]"), "card": text.rlike("[0-9]{2}|[0-9][ -][0-9]")}
+    """The valid matches of each kind in a text."""
     return {
-        kind: F.when(marks[kind], F.filter(matches(text, pattern), lambda span: _valid(kind, span["found"]))).otherwise(none)
+        kind: F.when(_may_hold(kind, text), F.filter(matches(text, pattern), lambda span: _valid(kind, span["found"]))).otherwise(
+            F.array().cast(f"array<{_SPAN}>"))
         for kind, pattern in PATTERNS.items()}
 
 
@@ -101,13 +131,19 @@ def _context(before: Column) -> Column:
     return F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s+[^\s\w]*$", 1)).alias("context")
 
 
-def _without(text: Column, spans: Column) -> Column:
-    """``text`` with the characters of ``spans`` covered, so that no candidate runs into one."""
-    def cover(state: Column, span: Column) -> Column:
-        size = span["end"] - span["start"]
-        return F.overlay(state, F.repeat(F.lit(COVER), size), span["start"] + 1, size)
+def _covered(rows: DataFrame) -> DataFrame:
+    """Cover the valid matches of all kinds in ``text``, so that no candidate runs into one."""
+    def cover(kind: str) -> Callable[[Column], Column]:
+        def one(step: Column) -> Column:
+            found = F.coalesce(step["found"], F.lit(""))
+            return F.concat(step["gap"], F.when(_valid(kind, found), F.repeat(F.lit(COVER), F.length(found))).otherwise(found))
+        return one
 
-    return F.aggregate(spans, text, cover)
+    text = F.col("text")
+    for kind, pattern in PATTERNS.items():
+        covered = F.array_join(F.transform(_steps(text, pattern), cover(kind)), "")
+        rows = rows.withColumn("text", F.when(F.size(kind) > 0, covered).otherwise(text))
+    return rows
 
 
 def discover(mentions: DataFrame) -> DataFrame:
@@ -141,10 +177,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     empty; repeated rows each get their spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    known = reduce(F.concat, (F.col(kind) for kind in PATTERNS))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumns(find_spans(F.col("text"))).withColumn(
-        IDENTIFIER, F.when(F.col("text").rlike("[0-9]"), matches(_without(F.col("text"), known), CANDIDATE)))
-    rows = materialise(rows.withColumn("text_key", F.xxhash64("text")).drop("text"), "personal-data")
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    rows = _covered(rows.withColumns(find_spans(F.col("text")))).withColumn(
+        IDENTIFIER, F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), CANDIDATE)))
+    rows = materialise(rows.drop("text"), "personal-data")
 
     def seeds(kind: str) -> Column:
         value = F.lower if kind == "email" else _digits
@@ -169,6 +205,13 @@ def _listed(*kinds: str) -> Column:
     return F.array_join(F.concat(*map(named, kinds)), ",")
 
 
+def _between(parts: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text in parts, without reading it from its beginning."""
+    first = F.floor(start / PART).cast("int")
+    near = F.array_join(F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1), "")
+    return near.substr(start - first * PART + 1, end - start)
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in brackets, such as ``[email]``.
 
@@ -182,17 +225,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     spans = spans.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), tagged.alias("_spans")).where(F.size("_spans") > 0)
     text = F.col("text")
 
-    def mask(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        kept = F.concat(state["out"], text.substr(state["at"] + 1, span["start"] - state["at"]), F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(fresh, kept).otherwise(state["out"]).alias("out"))
+    def mark(at: Column, span: Column) -> Column:
+        return F.struct(at.alias("start"), F.greatest(at, span["end"]).alias("end"),
+                        F.when(span["start"] >= at, span["start"]).alias("until"), span["kind"].alias("kind"))
 
-    masked = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), mask,
-        lambda state: F.concat(state["out"], text.substr(state["at"] + 1, F.length(text))))
+    marks = running(F.col("_spans"), "struct<start:int,end:int,until:int,kind:string>", mark)
+    cut = lambda start, end: _between(F.col("_parts"), start, end)
+    pieces = F.transform("_marks", lambda m: F.when(m["until"].isNull(), "").otherwise(
+        F.concat(cut(m["start"], m["until"]), F.lit("["), m["kind"], F.lit("]"))))
+    rest = cut(F.element_at("_marks", -1)["end"], F.length(text))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(spans, same, "left").withColumn(
-        "text", F.when(F.col("_spans").isNull(), text).otherwise(masked)).select(*docs.columns)
+    parts = F.when(F.col("_spans").isNotNull(), F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)))
+    found = docs.join(spans, same, "left").withColumns({"_parts": parts, "_marks": marks})
+    return found.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(
+        F.concat(F.array_join(pieces, ""), rest))).select(*docs.columns)
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

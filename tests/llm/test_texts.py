@@ -221,3 +221,14 @@ def test_toxicity_learns_held_out_words(spark):
     assert np.mean([(scores[i] >= 0.5) == bool(y) for i, _, y in rows if i >= 900]) > 0.98
     blank = toxicity.train(docs, labels.where("false"))
     assert docs.limit(3).withColumn("score", toxicity.toxicity_score(blank)).where("score = 0.5").count() == 3
+
+
+def test_texts_with_very_many_matches_are_scanned_and_masked_whole(spark):
+    """Made-up addresses; positions and masks far into a text, and across its parts."""
+    pieces = [f"ü{i} host 10.{i % 250}.{i // 250}.7 or a{i}@x.org," for i in range(3000)]
+    text = " ".join(pieces)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = personal_data.personal_data(docs).first()
+    assert {kind: [tuple(s) for s in found[kind]] for kind in personal_data.PATTERNS} == plain_spans(text)
+    masked = personal_data.mask_personal_data(docs).first().text
+    assert masked == " ".join(f"ü{i} host [ip] or [email]," for i in range(3000))
