@@ -55,12 +55,13 @@ def _choose(rules: tuple[Rule, ...], field: str) -> Column:
 
 def with_features(urls: DataFrame) -> DataFrame:
     """Add ``features``, the hashed n-grams of characters in ``host`` and ``path``."""
+    named = lambda part: lambda gram: F.concat(F.lit(part), gram)
     grams = []
     for part, text in {"host": F.concat(F.lit("."), "host"), "path": F.col("path")}.items():
         urls = urls.withColumn("letters", F.split(text, ""))
         for n in GRAMS:
             urls = NGram(n=n, inputCol="letters", outputCol=f"{part}_{n}").transform(urls)
-            grams.append(F.transform(f"{part}_{n}", lambda gram, part=part: F.concat(F.lit(part), gram)))
+            grams.append(F.transform(f"{part}_{n}", named(part)))
     urls = urls.withColumn("grams", F.concat(*grams))
     hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(urls)
     return hashed.drop("letters", "grams", *(f"{part}_{n}" for part in ("host", "path") for n in GRAMS))

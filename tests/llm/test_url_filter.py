@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ledgerflow.llm.url_filter import WEB_RULES, Rule, judge_urls
+from ledgerflow.llm.url_filter import WEB_RULES, Rule, judge_urls, with_features
 
 # Invented addresses.
 URLS = [
@@ -43,6 +43,13 @@ def test_verdict_without_two_kinds_to_learn_from(spark, urls, verdict):
     assert {row.verdict for row in found} == ({verdict} if urls else set())
 
 
+def test_features_do_not_depend_on_where_an_n_gram_stands(spark):
+    urls = spark.createDataFrame([("xab", "/q"), ("yyyab", "/q"), ("q", "/ab")], "host string, path string")
+    one, two, other = ({*row.features.indices.tolist()} for row in with_features(urls).collect())
+    # "ab" and "/q" are in the first two, and "ab" of a path is another feature than that of a host.
+    assert len(one & two) == 2 and len(two & other) == 0
+
+
 def test_model_carries_verdicts_to_unseen_hosts(spark):
     words = ["wetter", "garten", "schule", "museum", "verein", "technik", "rezepte", "reisen"]
     rules = [Rule("block", f"casino-{word}.com", "/") for word in words] + [Rule("allow", f"{word}-info.com", "/") for word in words]
