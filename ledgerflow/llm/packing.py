@@ -28,6 +28,8 @@ CAPACITY = 2048
 # Parts of a document's rest; several to a sequence let the sums come out even.
 LONGEST_PART = 512
 GROUP_SEQUENCES = 128
+# Differencing holds as many numbers as a group has pieces times sequences.
+GROUP_PIECES = 20_000
 PIECES = "start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -127,12 +129,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_sequences: int = GRO
 
     ``pieces`` needs ``doc_id``, ``start`` and ``length`` (at most
     ``capacity``); other columns, such as the ids, go along.  Groups hold
-    about ``group_sequences`` sequences, whatever the input's size, and a
+    about ``group_sequences`` sequences, or fewer if pieces are tiny, and a
     piece's group comes from a hash, so no document or source fills one.
     """
     pieces = materialise(pieces, "pieces")
-    total = pieces.agg(F.sum("length")).first()[0] or 0
-    groups = max(1, round(total / (capacity * group_sequences)))
+    total, count = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("*")).first()
+    groups = max(1, round(total / (capacity * group_sequences)), -(-count // GROUP_PIECES))
     columns, stride = pieces.columns, 1 << 32
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
