@@ -26,7 +26,8 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = {token.content[:2] for token in added}
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -52,6 +53,8 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
+        if any(mark in text for mark in self.special):
+            return self._ids(text)
         first, *rest = _BETWEEN_WORDS.split(text) if _RUN.search(text) else text.split(" ")
         words = self.words
         ids = list(map(words.get, rest))

@@ -16,7 +16,7 @@ from ledgerflow.session import scratch_location
 # Made-up texts with unusual white space, scripts and lengths.
 TEXTS = [
     None, "", " ", "a  b", "a   b ", "x\n\n y \n", "I'll don't 's", "é é x ́y 日本語 テキスト", "😀 ok 12 345 6,7", "a\x1cb c",
-    "ab " * 3000, "z" * 5000, "One two three four five six seven.", "One two three four five six seven.",
+    "a <|endoftext|> b <|ENDOFTEXT|>c  <|startoftext|>", "ab " * 3000, "z" * 5000, "One two three four five six seven.", "One two three four five six seven.",
 ]
 DOCS = "doc_id long, text string, start string, size string, component_id string"
 
@@ -28,7 +28,6 @@ def docs(spark):
 
 def ids_of(name, text, end):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
@@ -54,6 +53,14 @@ def test_packing_places_every_id_once(docs):
     assert packing.packed_documents(docs.where("false"), tokenizer_path("word_bpe_49k.json")).count() == 0
 
 
+def test_many_tiny_documents_fill_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 1000)
+    pieces = spark.range(5000).selectExpr("id as doc_id", "0L as start", "1L as length")
+    rows = packing.pack(pieces).toPandas()
+    assert len(rows) == 5000 and rows.groupby("sequence_id").size().max() <= 2048
+    assert rows.sequence_id.floordiv(1 << 32).nunique() == 5
+
+
 def test_differencing_is_even_and_adds_sequences_when_full():
     lengths = np.random.default_rng(3).integers(1, 500, 700)
     sums = np.bincount(packing.difference(lengths, 64), lengths)
