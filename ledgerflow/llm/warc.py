@@ -190,10 +190,10 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages and describe each one's record as the archives give it back."""
+    """Archive all pages and describe each one's record as the archives give it back; one without an id has none."""
     folder = scratch_location(spark, "archives")
     write_archives(read_table(spark, tables_dir, "pages"), folder)
-    page = lambda column: F.substring_index(column, ":", -1).cast("bigint")
+    page = lambda column: F.substring_index(column, ":", -1).try_cast("bigint")
     return read_archives(spark, folder).where("last").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))

@@ -90,3 +90,11 @@ def test_pairs_are_found_among_vectors_in_a_cone(spark):
     vectors = spark.createDataFrame(list(enumerate(np.concatenate([rows, partners]).tolist())), "vec_id long, embedding array<double>")
     found = {r.vec_id: r.component_id for r in embedding_dedup.similar_vectors(vectors, window=8).collect()}
     assert sum(found[i] == found[1500 + i] for i in range(300)) >= 0.98 * 300
+
+
+def test_pages_without_an_id_or_payload_are_archived_too(spark, tmp_path):
+    """Made-up pages: two share a payload with one that has no id."""
+    pages = [(3, "http://a.test/", "x"), (None, "http://b.test/", "x"), (1, None, "x"), (4, "http://c.test/", None)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {(row.page_id, row.payload_bytes, row.record_type, row.refers_to) for row in warc.archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {(1, 1, "response", None), (3, 1, "revisit", 1), (None, 1, "response", None), (4, 0, "response", None)}
