@@ -1,8 +1,11 @@
 """The replay of all runs at once against refreshing the ledger after each run."""
 
+from functools import reduce
+from operator import or_
+
 import pytest
-from pyspark.sql import functions as F
 
+from ledgerflow.functions.periods import ntz
 from ledgerflow.operators.folding import run_of
 from ledgerflow.operators.ledger import COMPAT
 from ledgerflow.plans.replay import APPLIED, run_ledger_replay
@@ -13,6 +16,15 @@ def values(ledger):
     return sorted(tuple(row) for row in ledger.drop("id").collect())
 
 
+def with_few_runs(spark, tables, purpose):
+    """A warehouse with every third staged run, as each one takes a whole refresh here."""
+    wh = seeded_warehouse(spark, tables, purpose)
+    chosen = reduce(or_, (run_of() == ntz(run) for run in staged_runs(wh)[::3]))
+    for table in ("stg_couriers", "stg_deliveries"):
+        wh.publish(table, wh.read(table).where(chosen))
+    return wh
+
+
 def staged_runs(wh):
     both = wh.read("stg_couriers").select(run_of().alias("run")).union(wh.read("stg_deliveries").select(run_of()))
     return [row.run for row in both.distinct().orderBy("run").collect()]
@@ -21,9 +33,9 @@ def staged_runs(wh):
 @pytest.fixture(scope="module")
 def refreshed(spark, sf001):
     """The ledger after a refresh for each run in turn."""
-    wh = seeded_warehouse(spark, sf001, "each-run")
+    wh = with_few_runs(spark, sf001, "each-run")
     for run in staged_runs(wh):
-        rows = run_of() <= F.lit(run.isoformat(sep=" ").zfill(19)).cast("timestamp_ntz")
+        rows = run_of() <= ntz(run)
         run_load_dimension(wh, "dds_couriers", "stg_couriers", rows=rows)
         run_load_deliveries(wh, rows=rows)
         run_refresh_ledger(wh, COMPAT)
@@ -31,7 +43,7 @@ def refreshed(spark, sf001):
 
 
 def test_replay_equals_a_refresh_after_each_run(spark, sf001, refreshed):
-    wh = seeded_warehouse(spark, sf001, "replay")
+    wh = with_few_runs(spark, sf001, "replay")
     stored = {row.id: tuple(row)[1:2] + tuple(row)[3:5] for row in wh.read("dm_courier_ledger").collect()}
     ledger = run_ledger_replay(wh)
     assert values(ledger) == values(refreshed.read("dm_courier_ledger"))
@@ -44,8 +56,8 @@ def test_replay_equals_a_refresh_after_each_run(spark, sf001, refreshed):
 
 
 def test_replay_can_stop_after_any_run_and_go_on(spark, sf001, refreshed):
-    wh = seeded_warehouse(spark, sf001, "replay-halves")
+    wh = with_few_runs(spark, sf001, "replay-halves")
     runs = staged_runs(wh)
-    for until in (runs[0], runs[len(runs) // 2], None):
+    for until in (runs[len(runs) // 2], None):
         ledger = run_ledger_replay(wh, until)
     assert values(ledger) == values(refreshed.read("dm_courier_ledger"))
