@@ -76,7 +76,8 @@ def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     postings = prints.select(
         "fingerprint", "node",
         F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks))).alias("positions", "bytes"))
-    a, b = postings.alias("a"), postings.alias("b")
+    # The planner sizes postings by the far smaller table of fingerprints and would broadcast them.
+    a, b = postings.alias("a"), postings.alias("b").hint("merge")
     difference = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     return a.join(
         b,
@@ -102,9 +103,9 @@ def near_duplicates(
         with_fingerprint(own, shingle_words=shingle_words).select("doc_id", "fingerprint"), "fingerprints")
     prints = materialise(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     components = connected_components(fingerprint_links(prints, distance))
-    named = prints.join(components, "node", "left").select(
+    named = prints.join(components.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from ledgerflow.session import scratch_location
 # Made-up texts with unusual white space, scripts and lengths.
 TEXTS = [
     None, "", " ", "a  b", "a   b ", "x\n\n y \n", "I'll don't 's", "é é x ́y 日本語 テキスト", "😀 ok 12 345 6,7", "a\x1cb c",
-    "a <|endoftext|> b <|ENDOFTEXT|>c  <|startoftext|>", "ab " * 3000, "z" * 5000, "One two three four five six seven.", "One two three four five six seven.",
+    "ab " * 3000, "z" * 5000, "One two three four five six seven.", "One two three four five six seven.",
+    "a <|endoftext|> b <|ENDOFTEXT|>c  <|startoftext|>",
 ]
 DOCS = "doc_id long, text string, start string, size string, component_id string"
 
@@ -107,6 +108,12 @@ def test_fingerprint_links_miss_nothing(spark):
     assert found == {(i, j) for i, x in enumerate(values) for j, y in enumerate(values[:]) if i < j and (x ^ y).bit_count() <= 2}
 
 
+def test_postings_are_never_broadcast(spark):
+    prints = spark.range(2000).selectExpr("xxhash64(id) as fingerprint", "id as node")
+    plan = simhash_dedup.fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_shards_are_even_and_gapless(spark):
     # A third of the rows repeat one text and another part is null.
     text = F.when(F.col("id") % 3 == 0, "same text").when(F.col("id") % 7 == 0, None).otherwise(
