@@ -21,8 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two long columns ``u`` and ``v``, in either direction and
     with repeats; rows with a null end or ``u = v`` link nothing.  Every step
     moves links towards smaller nodes by a grouped minimum and a join, so no
-    component is ever gathered in one task.  Links are checkpointed after each
-    round; nodes without links are not returned.
+    component is ever gathered in one task, nor broadcast.  Links are
+    checkpointed after each round; nodes without links are not returned.
     """
     checkpoint_root(links.sparkSession)
     edges = links.select(
@@ -34,9 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = both.where("v > u").join(low.hint("merge"), "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("low"))
-        joined = large.join(low, "u")
+        joined = large.join(low.hint("merge"), "u")
         edges = joined.select(F.col("v").alias("u"), F.col("low").alias("v")).where("u > v").unionByName(
             low.select("u", F.col("low").alias("v"))).distinct().checkpoint()
         now = _state(edges)
