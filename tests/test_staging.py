@@ -1,7 +1,11 @@
 import pytest
 
+from pyspark.sql import functions as F
+
+from ledgerflow.operators.quality import checked_deliveries
 from ledgerflow.plans import reference_sql
 from ledgerflow.plans import staging_reports as Q
+from ledgerflow.schemas import STAGING_DDL
 from tests.compare import assert_same
 
 NUMERIC = ("rate", "sum", "tip_sum")
@@ -24,3 +28,12 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["flatten_deliveries", "envelope_parse_status", "latest_per_key"])
 def test_odd_tables(spark, odd, name):
     assert_same(getattr(Q, name)(spark, odd), odd, reference_sql(name), CASES[name])
+
+
+def test_records_are_dealt_out_and_parsed_once(spark):
+    valid = checked_deliveries(spark.createDataFrame([], STAGING_DDL).union(spark.range(1).selectExpr(
+        "id", "localtimestamp()", "string(id)")), None).filter(F.size("reasons") == 0)
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    # Two parses check the envelope, one finds its records and one reads their fields.
+    assert plan.count("from_json(") == 4
+    assert "from_json(" not in plan[plan.index("RepartitionByExpression"):]
