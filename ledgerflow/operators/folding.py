@@ -22,6 +22,7 @@ from ledgerflow.operators.loads import stored_rows_for
 from ledgerflow.operators.ordering import with_running_sums
 from ledgerflow.operators.versions import version_key
 from ledgerflow.schemas import DELIVERY_VALUE_COLUMNS
+from ledgerflow.session import checkpoint_root
 
 # Sorts below every real load minute; stands for the run of rows with no load time.
 FIRST_RUN = "0001-01-01 00:00:00"
@@ -64,7 +65,9 @@ def order_changes(stored: DataFrame, versions: DataFrame, after: Column | None =
     changes = best.withColumn("newest", newest).filter(F.col("newest").isNull() | (F.col("v") > F.col("newest")))
     if after is not None:
         changes = changes.filter(F.col("run") > after)
-    changes = changes.select("order_id", "run", "values", F.lag("values").over(order).alias("earlier"))
+    # Sized, matched with the stored orders and joined again, so all records are parsed for it once.
+    checkpoint_root(stored.sparkSession)
+    changes = changes.select("order_id", "run", "values", F.lag("values").over(order).alias("earlier")).checkpoint()
     old = stored_rows_for(stored, changes, "order_id").select("order_id", F.struct(*DELIVERY_VALUE_COLUMNS).alias("old"))
     return changes.join(old, "order_id", "left").select(
         "order_id", "run", "values", F.coalesce("earlier", "old").alias("before"))

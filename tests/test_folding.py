@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import folding
 from ledgerflow.operators import loads as LD
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators.merge import upsert
@@ -35,3 +36,10 @@ def test_fold_matches_replay(spark, sf001):
         changed = len(current - previous)
         assert row.changed_orders == changed
         previous = current
+
+
+def test_changes_are_found_once(spark, sf001):
+    couriers = folding.courier_runs(read_table(spark, sf001, "dds_couriers"), read_table(spark, sf001, "stg_couriers"))
+    versions = folding.staged_versions(read_table(spark, sf001, "stg_deliveries"), couriers)
+    changes = folding.order_changes(read_table(spark, sf001, "dds_deliveries"), versions)
+    assert "from_json" not in changes._jdf.queryExecution().optimizedPlan().toString()
