@@ -14,6 +14,7 @@ from ledgerflow.session import scratch_location
 from ledgerflow.sources import api_pages
 from ledgerflow.streaming import jobs
 from ledgerflow.streaming import queries as stream_queries
+from ledgerflow.streaming.common import apply_delivery_rows
 from ledgerflow.warehouse import Warehouse
 from tests.test_strictness import page
 
@@ -139,6 +140,19 @@ def test_deliveries_wait_for_their_courier_and_the_ledger_follows(spark, sf0001,
     assert ledger.where("courier_id = 'new' and courier_name = 'Late Comer'").count() == 1
 
 
+def test_a_batch_is_parsed_once_for_orders_and_rejects(spark, sf0001):
+    """Made-up amounts: one order is loaded, the other rejected."""
+    wh = Warehouse(spark, scratch_location(spark, "parsed-once"), seed_dir=sf0001)
+    first, second = wh.read("dds_deliveries").orderBy("id").limit(2).collect()
+    rows = spark.createDataFrame([(1, DEFAULT_AS_OF, delivery(first, sum="77.5")), (2, DEFAULT_AS_OF, delivery(second, sum="-1"))],
+                                 "id long, update_ts timestamp_ntz, value string")
+    known = wh.read("dds_couriers").select(F.col("_id").alias("courier_id"))
+    rejects = apply_delivery_rows(wh, rows, known, "parsed-0")
+    assert "posexplode" not in rejects._jdf.queryExecution().toString()
+    assert [(row.staging_id, row.reason) for row in rejects.collect()] == [(2, "negative_sum")]
+    assert str(wh.read("dds_deliveries").where(F.col("order_id") == first.order_id).first()["sum"]) == "77.50"
+
+
 def test_stream_refresh_equals_batch_load(spark, sf001):
     streamed = stream_queries.stream_refresh(spark, sf001)
     batch = warehouse_jobs.load_deliveries(spark, sf001)
