@@ -16,7 +16,7 @@ their collisions only make a few windows longer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,12 +50,12 @@ class Words:
         starts = inside.copy()
         starts[1:] &= ~inside[:-1]
         at = np.flatnonzero(starts)
-        ends = np.append((np.cumsum(inside) - 1)[at], np.count_nonzero(inside)).astype(np.int32)
+        ends = np.append((np.cumsum(inside, dtype=np.int32) - 1)[at], np.count_nonzero(inside)).astype(np.int32)
         text = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(data[inside]))
         coded = text.dictionary_encode()
         self.distinct = coded.dictionary
         self.codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        self.pieces = np.cumsum(data == _BREAK)[at]
+        self.pieces = np.cumsum(data == _BREAK, dtype=np.int32)[at]
 
     def runs(self, lang: str, size: int) -> np.ndarray:
         """The bitmap place of each run of ``size`` words by its start; -1 where a piece ends inside.
@@ -72,12 +72,28 @@ class Words:
         return np.append(np.where(whole, (run >> np.uint64(64 - BITS)).astype(np.int64), -1), np.full(len(hashed) - starts, -1))
 
 
-def blocks(texts: list[bytes | None], size: int = BLOCK) -> Iterator[bytes]:
-    """Lower-cased texts of about ``size`` bytes, with line feeds between pieces and cut only there."""
-    data = b"\n".join(text or b"" for text in texts).translate(_LOWER)
+def blocks(texts: Iterable[bytes | None], size: int = BLOCK) -> Iterator[bytes]:
+    """Lower-cased texts of ``size`` to twice as many bytes, with line feeds between pieces and cut only there.
+
+    Only the texts of one block are held at a time.
+    """
+    held, length = [], 0
+    for text in texts:
+        held.append(text or b"")
+        length += len(held[-1]) + 1
+        if length >= size:
+            yield from _cut(held, size)
+            # The next block starts with a line feed.
+            held, length = [b""], 0
+    if held != [b""]:
+        yield from _cut(held, size)
+
+
+def _cut(texts: list[bytes], size: int) -> Iterator[bytes]:
+    data = b"\n".join(texts).translate(_LOWER)
     start = 0
     while start < len(data):
-        end = data.find(b"\n", start + size)
+        end = data.find(b"\n", start + size) if len(data) - start > 2 * size else -1
         end = len(data) if end < 0 else end
         yield data[start:end]
         start = end
@@ -90,7 +106,7 @@ def _each_block(docs: DataFrame, rows: Callable[[str, Words], dict], schema: str
         for batch in batches:
             langs, texts = batch.column(0), batch.column(1)
             for lang in langs.unique().to_pylist():
-                for block in blocks(texts.filter(pc.equal(langs, lang)).cast(pa.binary()).to_pylist()):
+                for block in blocks(text.as_py() for text in texts.filter(pc.equal(langs, lang)).cast(pa.binary())):
                     words = Words(block)
                     if len(words.codes):
                         found = rows(lang, words)

@@ -70,3 +70,10 @@ def test_blocks_are_cut_between_pieces_only():
     cut = list(phrases.blocks(texts, 5))
     assert b"".join(cut) == whole and len(cut) > 10
     assert all(block.startswith(b"\n") for block in cut[1:])
+
+
+def test_blocks_hold_few_texts_at_a_time():
+    taken = []
+    texts = (taken.append(i) or b"five, six" for i in range(1000))
+    next(phrases.blocks(texts, 100))
+    assert len(taken) < 20
