@@ -44,11 +44,10 @@ class WordTokenizer:
             return found
         encoding = self.tokenizer.encode(" " + " ".join(plain), add_special_tokens=False)
         ids = np.array(encoding.ids, ID)
-        at = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(ids))
+        at = np.array([start for start, _ in encoding.offsets], np.int64)
         begins = np.cumsum([0] + [len(word) + 1 for word in plain[:-1]])
-        cuts = [*np.searchsorted(at, begins), len(ids)]
-        for word, start, end in zip(plain, cuts, cuts[1:]):
-            found[word] = ids[start:end].tobytes()
+        data, cuts = ids.tobytes(), (np.append(np.searchsorted(at, begins), len(ids)) * ID.itemsize).tolist()
+        found.update({word: data[start:end] for word, start, end in zip(plain, cuts, cuts[1:])})
         return found
 
     def encode(self, text: str) -> bytes:
@@ -59,10 +58,12 @@ class WordTokenizer:
         words = self.words
         ids = list(map(words.get, rest))
         if None in ids:
-            found = self._encode_words(list({word for word, known in zip(rest, ids) if known is None}))
-            ids = [found[word] if known is None else known for word, known in zip(rest, ids)]
+            found = self._encode_words(list(set(rest).difference(words)))
             if len(words) < MAX_WORDS:
                 words.update(found)
+                ids = list(map(words.get, rest))
+            else:
+                ids = [found[word] if known is None else known for word, known in zip(rest, ids)]
         return (self._ids(first) if first else b"") + b"".join(ids)
 
 
