@@ -15,6 +15,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import urlencode, urlsplit
 
@@ -34,6 +35,8 @@ TRIES = 3
 TIMEOUT_SECONDS = 30
 PAUSE_SECONDS = 0.2
 RANGE = 1000
+# Ranges that a task reads at the same time, as most of its time is spent waiting.
+AT_ONCE = 16
 DENIED, FAILED = "denied", "failed"
 FOUND_DDL = "source_id bigint, record_offset bigint, record string, error string, ended boolean"
 
@@ -86,20 +89,27 @@ def fetch_page(fetch: Fetch, endpoint: str, headers: dict[str, str], request_fro
 
 
 def _range_reader(fetch: Fetch) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    columns = [part.split()[0] for part in FOUND_DDL.split(", ")]
+
+    def read_range(row) -> pd.DataFrame:
+        found, offset, end = [], row.start, row.start + RANGE
+        while offset < end:
+            page = fetch_page(fetch, row.endpoint, dict(row.headers), row.request_from, offset)
+            if not page or isinstance(page, str):
+                found.append((row.source_id, None, None, page or None, not page))
+                break
+            # The page may run on into the next range, which reads those records itself.
+            found += [(row.source_id, offset + i, json.dumps(record, ensure_ascii=False), None, False)
+                      for i, record in enumerate(page[: end - offset])]
+            offset += len(page)
+        return pd.DataFrame(found, columns=columns).astype({"record_offset": "Int64"})
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [part.split()[0] for part in FOUND_DDL.split(", ")]
-        for batch in batches:
-            for row in batch.itertuples():
-                offset, end = row.start, row.start + RANGE
-                while offset < end:
-                    page = fetch_page(fetch, row.endpoint, dict(row.headers), row.request_from, offset)
-                    if not page or isinstance(page, str):
-                        yield pd.DataFrame([(row.source_id, None, None, page or None, not page)], columns=columns)
-                        break
-                    # The page may run on into the next range, which reads those records itself.
-                    yield pd.DataFrame([(row.source_id, offset + i, json.dumps(record, ensure_ascii=False), None, False)
-                                        for i, record in enumerate(page[: end - offset])], columns=columns)
-                    offset += len(page)
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            for batch in batches:
+                for at in range(0, len(batch), AT_ONCE):
+                    yield from pool.map(read_range, batch.iloc[at : at + AT_ONCE].itertuples())
+
     return read
 
 

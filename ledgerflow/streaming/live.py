@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.ledger import MONTHLY
 from ledgerflow.plans.warehouse_jobs import run_refresh_ledger
-from ledgerflow.streaming.common import run_until_caught_up
+from ledgerflow.streaming.common import materialise, run_until_caught_up
 from ledgerflow.streaming.jobs import apply_feeds
 from ledgerflow.warehouse import Warehouse
 
@@ -32,6 +32,8 @@ def live_ledger_stream(wh: Warehouse, records: DataFrame, sources: DataFrame, ch
     fails, the stream goes on from its checkpoint, up to ``rounds`` times.
     """
     def handle(rows: DataFrame, batch: str) -> None:
+        # Each use of the batch would request all its records again.
+        rows = materialise(rows)
         wh.append_batch(REFUSED, rows.where("error is not null").select("source_id", "error"), batch)
         record_id = F.shiftleft("source_id", 32) + F.col("record_offset")
         value = F.concat(F.lit('{"objects": ['), "record", F.lit("]}"))

@@ -2,16 +2,20 @@
 
 import http.client
 import json
+import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgerflow.schemas import TABLE_DDL
 from ledgerflow.sources.live_pages import (
     DENIED, FAILED, RANGE, SameHostRedirects, fetch_page, page_request, request_from, scan_live, whole_sources,
 )
 from ledgerflow.sources.paged_format import FORMAT, PagedApi, sources_option
 from ledgerflow.streaming.common import run_until_caught_up
+from ledgerflow.streaming.live import live_ledger_stream
+from ledgerflow.warehouse import Warehouse
 
 SIZES = {"long": 9 * RANGE + 7, "edge": 4 * RANGE, "short": 3, "empty": 0, "locked": 10, "broken": 2 * RANGE}
 
@@ -120,6 +124,31 @@ def test_stream_goes_on_from_the_offsets_it_has_reached(spark, tmp_path):
     assert sorted(seen, key=str) == sorted(expected, key=str)
 
 
+def test_stream_asks_busy_sources_again_and_reads_each_page_once(spark, tmp_path):
+    """Made-up sources whose pages answer from the seventh try on; none is read again because another was busy."""
+    asked = tmp_path / "asked"
+
+    def busy(endpoint, headers, query):
+        mine = asked / f"{endpoint}-{query['offset']}"
+        mine.mkdir(parents=True, exist_ok=True)
+        (mine / uuid.uuid4().hex).touch()
+        if query["offset"] == 0 and len(list(mine.iterdir())) < 7:
+            return 503, ""
+        return answer(endpoint, headers, query)
+
+    spark.dataSource.register(type("BusyApi", (PagedApi,), {"fetch": staticmethod(busy)}))
+    sources = sources_option(made_up_sources(spark, ("long", "short")))
+    records = spark.readStream.format(FORMAT).option("secretSources", sources).load()
+    wh, seen = Warehouse(spark, str(tmp_path / "warehouse")), made_up_sources(spark, ("long", "short"))
+    for feed in ("couriers", "restaurants", "deliveries"):
+        wh.publish(f"dds_{feed}", spark.createDataFrame([], TABLE_DDL[f"dds_{feed}"]))
+    wh.publish("dm_courier_ledger", spark.createDataFrame([], TABLE_DDL["dm_courier_ledger"]))
+    seen = seen.selectExpr("source_id", "'restaurants' as feed", "timestamp_ntz'2024-06-24 00:00:00' as update_ts")
+    live_ledger_stream(wh, records, seen, str(tmp_path / "checkpoint"), rounds=1)
+    # Six tries without an answer, then one for the size and one for the records.
+    assert {name: len(list((asked / name).iterdir())) for name in ("long-0", "short-0")} == {"long-0": 8, "short-0": 8}
+
+
 def test_request_from_is_utc_text(spark):
     times = spark.sql("select timestamp_ntz'2024-03-10 01:15:07.9' as t, -90 as m")
     assert times.select(request_from(F.col("t"), F.col("m"))).first()[0] == "2024-03-03 02:45:07"
