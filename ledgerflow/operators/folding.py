@@ -18,7 +18,7 @@ from ledgerflow.functions import tariff
 from ledgerflow.functions.periods import to_minute
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import staging as S
-from ledgerflow.operators.loads import stored_rows_for
+from ledgerflow.operators.loads import checked_once, stored_rows_for
 from ledgerflow.operators.ordering import with_running_sums
 from ledgerflow.operators.versions import version_key
 from ledgerflow.schemas import DELIVERY_VALUE_COLUMNS
@@ -47,7 +47,8 @@ def courier_runs(stored_couriers: DataFrame, staged_couriers: DataFrame) -> Data
 
 def staged_versions(staged_deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
     """``order_id``, ``run``, ``v`` and ``values`` of every valid staged record with a courier of ``couriers``."""
-    checked = Q.checked_deliveries(staged_deliveries, None)
+    # A filter on the reasons would type and check every record twice if they were not stored first.
+    checked = checked_once(staged_deliveries, None)
     valid = checked.filter(F.size("reasons") == 0).join(couriers, "courier_id")
     return valid.select("order_id", F.greatest(run_of(), "known").alias("run"), version_key().alias("v"),
                         F.struct(*DELIVERY_VALUE_COLUMNS).alias("values"))
