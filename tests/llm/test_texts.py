@@ -39,6 +39,14 @@ def test_kept_words_give_the_same_ids(name):
         assert own.encode(text or "") == ids_of(name, text, 0)[:-1].tobytes()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_at_line_ends_are_kept_apart(name):
+    own = WordTokenizer(tokenizer_path(name))
+    for text in ["one two\nthree one\ntwo one\nthree", "\none\n'll two\n", "\n", " \none", "one\u0301\n\u0301two\n!\n12\x85a\tb\nĠĊ Ġ \u00a0x", "a\r\nb\nc"]:
+        assert own.encode(text) == ids_of(name, text, 0)[:-1].tobytes()
+    assert {"two", "\nthree"} <= set(own.words) and "two\nthree" not in own.words
+
+
 def test_packing_places_every_id_once(docs):
     rows = packing.packed_documents(docs, tokenizer_path("word_bpe_49k.json")).toPandas()
     for i, text in enumerate(TEXTS):
