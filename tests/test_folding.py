@@ -41,6 +41,11 @@ def test_fold_matches_replay(spark, sf001):
 def test_changes_are_found_once(spark, sf001):
     couriers = folding.courier_runs(read_table(spark, sf001, "dds_couriers"), read_table(spark, sf001, "stg_couriers"))
     versions = folding.staged_versions(read_table(spark, sf001, "stg_deliveries"), couriers)
-    assert "from_json" not in versions._jdf.queryExecution().optimizedPlan().toString()
     changes = folding.order_changes(read_table(spark, sf001, "dds_deliveries"), versions)
     assert "from_json" not in changes._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_staged_records_are_typed_before_they_are_filtered(spark, sf001):
+    couriers = read_table(spark, sf001, "dds_couriers").selectExpr("_id as courier_id", "timestamp_ntz'0001-01-01 00:00:00' as known")
+    versions = folding.staged_versions(read_table(spark, sf001, "stg_deliveries"), couriers)
+    assert not versions.isEmpty() and "from_json" not in versions._jdf.queryExecution().optimizedPlan().toString()
